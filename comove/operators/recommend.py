@@ -19,16 +19,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from comove.functions.columns import ETF
+from comove.operators.sizing import bounded_broadcast
 from comove.operators.similarity import _SIG_SQL, MAX_DISTANCE, _with_distance, candidate_pairs
 
 TOP_N = 10
-# Largest row count broadcast to every task without a shuffle.
-BROADCAST_ROWS = 2_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Broadcast ``df`` only when counting it proves it has at most ``max_rows`` rows."""
-    return F.broadcast(df) if df.count() <= max_rows else df
 
 
 def portfolio_symbols(holdings: DataFrame) -> DataFrame:
