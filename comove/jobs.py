@@ -395,15 +395,15 @@ def _stream_dir(spark, job: str, tables: str) -> str:
     return f"{output_dir(spark, job)}/{tag}"
 
 
-def _feed_store(spark, tables, job: str) -> FeedStore:
-    store = FeedStore(spark, _table(tables, "price_bars"), _stream_dir(spark, job, tables))
+def _feed_store(spark, tables, job: str, derived: bool = True) -> FeedStore:
+    store = FeedStore(spark, _table(tables, "price_bars"), _stream_dir(spark, job, tables), derived)
     store.run(_table(tables, "bar_feed"))
     return store
 
 
 def feed_upsert_bars(spark, tables):
     """Bars with the streamed feed applied: newest delivery per file and day."""
-    return _feed_store(spark, tables, "feed_upsert_bars").merged_bars().drop("file_path")
+    return _feed_store(spark, tables, "feed_upsert_bars", derived=False).merged_bars().drop("file_path")
 
 
 def stream_log_returns(spark, tables):

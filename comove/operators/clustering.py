@@ -28,6 +28,7 @@ SWEEP_KS = (5, 10, 15, 20, 25)
 SEED = 42
 MAX_ITER = 30
 TOLERANCE = 1e-4
+SERIES_PER_PARTITION = 20_000
 
 
 def relabel_by_smallest_member(assigned: DataFrame, col: str = "prediction") -> DataFrame:
@@ -168,8 +169,10 @@ def kmeans_sweep(z: DataFrame, ks=SWEEP_KS, seed: int = SEED, max_iter: int = MA
     the sweep and released after it.
     """
     spark = z.sparkSession
-    data = z.select(*SERIES, "z").persist()
-    n = data.count()
+    n = z.count()
+    # Every k reads the vectors about thirty times: cache them, in partitions
+    # sized by the number of series rather than by the upstream shuffle.
+    data = z.select(*SERIES, "z").repartition(max(1, n // SERIES_PER_PARTITION + 1)).persist()
     results, best = [], None
     for k in ks:
         if k >= n:

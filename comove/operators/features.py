@@ -141,9 +141,12 @@ def feature_pipeline(returns: DataFrame):
 
     Returns ``(months, vectors, z)``; ``z`` keeps the ``features`` column.
     """
-    monthly = monthly_stats(returns)
+    # Monthly stats and vectors are one row per series-month and per series:
+    # small next to the returns, and read by the axis, the moments and the
+    # transform, so they are cached instead of recomputed from the bars.
+    monthly = monthly_stats(returns).persist()
     months = collect_axis(monthly)
-    vectors = feature_vectors(monthly, months)
+    vectors = feature_vectors(monthly, months).persist()
     scaler = fit_scaler(vectors)
     return months, vectors, scaler.transform(vectors)
 

@@ -88,7 +88,8 @@ def holding_neighbours(holdings: DataFrame, sig: DataFrame, max_distance: float
     Returns ``portfolio_id, input_ticker, input_source, etf_ticker, distance``.
     """
     resolved = resolved if resolved is not None else resolved_holdings(holdings, sig)
-    pairs = bounded_broadcast(held_pairs(resolved, sig, max_distance))
+    # Cached: the size check and the join read the same pairs.
+    pairs = bounded_broadcast(held_pairs(resolved, sig, max_distance).persist())
     fanned = resolved.join(
         pairs,
         (resolved["ticker"] == pairs["input_ticker"]) & (resolved["source"] == pairs["input_source"]),

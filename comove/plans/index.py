@@ -31,5 +31,6 @@ class SimilarityIndex:
 def build_similarity_index(returns: DataFrame) -> SimilarityIndex:
     """Feature vectors, z-scores, bits and MinHash signatures of every series."""
     months, vectors, z = features.feature_pipeline(returns)
-    sig = similarity.minhash_signatures(similarity.binary_features(z))
+    # Every join and size check reads the signatures: keep them cached.
+    sig = similarity.minhash_signatures(similarity.binary_features(z)).persist()
     return SimilarityIndex(months, vectors, z, sig)
