@@ -35,14 +35,39 @@ def distinct_bars(bars: DataFrame) -> DataFrame:
     return bars.dropDuplicates(BAR_KEY)
 
 
+def on_or_after(min_date: str = MIN_DATE):
+    """Date at or after the cutoff; a null date never passes."""
+    return F.col("date") >= F.lit(min_date).cast("date")
+
+
+def has_close():
+    """A close that is neither null nor NaN; zero and negative closes pass."""
+    return ~is_missing("close")
+
+
+def traded():
+    """Volume present and above 0."""
+    return F.col("volume").isNotNull() & (F.col("volume") > 0)
+
+
 def is_valid(min_date: str = MIN_DATE):
-    """The validity rule as one predicate; a null date is never valid."""
-    return (
-        (F.col("date") >= F.lit(min_date).cast("date"))
-        & ~is_missing("close")
-        & F.col("volume").isNotNull()
-        & (F.col("volume") > 0)
-    )
+    """The validity rule as one predicate."""
+    return on_or_after(min_date) & has_close() & traded()
+
+
+def since(bars: DataFrame, min_date: str = MIN_DATE) -> DataFrame:
+    """Bars on or after the cutoff."""
+    return bars.where(on_or_after(min_date))
+
+
+def drop_missing_close(bars: DataFrame) -> DataFrame:
+    """Bars whose close is neither null nor NaN."""
+    return bars.where(has_close())
+
+
+def drop_untraded(bars: DataFrame) -> DataFrame:
+    """Bars with a positive volume."""
+    return bars.where(traded())
 
 
 def valid_bars(bars: DataFrame, min_date: str = MIN_DATE) -> DataFrame:
@@ -51,7 +76,8 @@ def valid_bars(bars: DataFrame, min_date: str = MIN_DATE) -> DataFrame:
     The filters run before the de-duplicating shuffle and reach the Parquet
     scan as pushed filters.
     """
-    return distinct_bars(bars.where(is_valid(min_date))).select(*BAR_COLUMNS)
+    filtered = drop_untraded(drop_missing_close(since(bars, min_date)))
+    return distinct_bars(filtered).select(*BAR_COLUMNS)
 
 
 def history_length(valid: DataFrame) -> DataFrame:

@@ -245,3 +245,12 @@ def recommend_etfs_sql(symbols: list[str], top_n: int = TOP_N, max_distance: flo
     hold = f"SELECT * FROM (VALUES {values}) v(portfolio_id, ticker)"
     return (f"WITH {_recommend_sql(hold, top_n, max_distance)} "
             "SELECT rank, etf_ticker, avg_distance, n_matched FROM rk")
+
+# The registered single-list query uses the symbols of the smallest portfolio id.
+RECOMMEND_FIRST_PORTFOLIO_SQL = (
+    "WITH "
+    + _recommend_sql(
+        "SELECT 0 AS portfolio_id, ticker FROM holdings WHERE portfolio_id = (SELECT min(portfolio_id) FROM holdings)"
+    )
+    + " SELECT rank, etf_ticker, avg_distance, n_matched FROM rk"
+)

@@ -26,11 +26,25 @@ from comove.operators.cleaning import (
 RETURN_COLUMNS = ["date", "ticker", "source", "close", "volume", "log_return"]
 
 
+def series_by_date() -> Window:
+    return Window.partitionBy(*SERIES).orderBy("date")
+
+
+def previous_close():
+    """Close of the series' preceding row in date order."""
+    return F.lag("close").over(series_by_date())
+
+
+def log_return(close: str = "close", prev: str = "prev_close"):
+    """``ln(close / previous)`` when both are above 0, else null."""
+    ok = (F.col(prev) > 0) & (F.col(close) > 0)
+    return F.when(ok, F.log(F.col(close) / F.col(prev)))
+
+
 def returns_from_valid(valid: DataFrame, min_days: int = MIN_DAYS) -> DataFrame:
     """Log returns of valid, de-duplicated bars of series with enough history."""
-    by_date = Window.partitionBy(*SERIES).orderBy("date")
-    whole = by_date.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    prev = F.lag("close").over(by_date)
+    whole = series_by_date().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    prev = previous_close()
     out = valid.select(
         "date",
         "ticker",
@@ -40,14 +54,24 @@ def returns_from_valid(valid: DataFrame, min_days: int = MIN_DAYS) -> DataFrame:
         F.count(F.lit(1)).over(whole).alias("n_days"),
         prev.alias("prev_close"),
     )
-    defined = (F.col("prev_close") > 0) & (F.col("close") > 0)
-    return out.where((F.col("n_days") >= min_days) & defined).select(
+    out = out.where(F.col("n_days") >= min_days).withColumn("log_return", log_return())
+    return to_returns_schema(drop_undefined_returns(out))
+
+
+def drop_undefined_returns(df: DataFrame) -> DataFrame:
+    """Rows with a defined return (each series' first row has none)."""
+    return df.where(F.col("log_return").isNotNull())
+
+
+def to_returns_schema(df: DataFrame) -> DataFrame:
+    """The six columns of the returns table with their fixed types."""
+    return df.select(
         F.col("date").cast("date"),
         "ticker",
         "source",
         F.col("close").cast("double"),
         F.col("volume").cast("double"),
-        F.log(F.col("close") / F.col("prev_close")).alias("log_return"),
+        F.col("log_return").cast("double"),
     )
 
 
