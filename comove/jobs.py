@@ -342,6 +342,13 @@ def clusters_csv(spark, tables):
     return read_clusters(spark, out)
 
 
+def cluster_profiles(spark, tables):
+    """Per behaviour cluster and month: members, mean return and volatility."""
+    r = _returns(spark, tables)
+    m = model_plan.build_model(spark, r)
+    return clustering.cluster_profiles(features.monthly_stats(r), m.clusters)
+
+
 def cluster_mates(spark, tables):
     m = model_plan.build_model(spark, _returns(spark, tables))
     resolved = recommend.resolved_holdings(holdings(spark, tables), m.signatures)

@@ -198,6 +198,21 @@ def kmeans_sweep(z: DataFrame, ks=SWEEP_KS, seed: int = SEED, max_iter: int = MA
     return scores, labels
 
 
+def cluster_profiles(monthly: DataFrame, clusters: DataFrame) -> DataFrame:
+    """What each behaviour cluster does month by month.
+
+    Per cluster and month: members with returns that month, and the average
+    of their monthly mean return and monthly volatility. The label table has
+    one row per series and is broadcast after a size check.
+    """
+    labelled = monthly.join(bounded_broadcast(clusters.select(*SERIES, "cluster")), SERIES)
+    return labelled.groupBy("cluster", "year_month").agg(
+        F.count(F.lit(1)).alias("n_series"),
+        F.avg("monthly_mean_ret").alias("avg_mean_ret"),
+        F.avg("monthly_std_ret").alias("avg_std_ret"),
+    )
+
+
 def cluster_mates(resolved: DataFrame, clusters: DataFrame) -> DataFrame:
     """For each held series, the other series sharing its cluster.
 

@@ -67,3 +67,14 @@ def test_cluster_mates_excludes_self(spark):
     resolved = spark.createDataFrame([(1, "A", "STOCK"), (2, "C", "ETF")], "portfolio_id long, ticker string, source string")
     got = sorted(tuple(r) for r in clustering.cluster_mates(resolved, clusters).collect())
     assert got == [(1, "A", "STOCK", "A", "ETF", 0), (1, "A", "STOCK", "B", "ETF", 0)]
+
+
+def test_cluster_profiles_counts_members(spark):
+    monthly = spark.createDataFrame(
+        [("A", "STOCK", "2010-01", 0.1, 0.2), ("B", "ETF", "2010-01", 0.3, 0.4), ("C", "ETF", "2010-01", 1.0, 1.0)],
+        "ticker string, source string, year_month string, monthly_mean_ret double, monthly_std_ret double",
+    )
+    clusters = spark.createDataFrame([("A", "STOCK", 0), ("B", "ETF", 0), ("C", "ETF", 1)], "ticker string, source string, cluster int")
+    got = {r.cluster: (r.n_series, round(r.avg_mean_ret, 6), round(r.avg_std_ret, 6))
+           for r in clustering.cluster_profiles(monthly, clusters).collect()}
+    assert got == {0: (2, 0.2, 0.3), 1: (1, 1.0, 1.0)}

@@ -62,30 +62,25 @@ def test_portfolio_rows_equal_single_runs(spark, ctx):
 
 
 def test_ranking_hand_case(spark):
-    """Matched-only means, the strict threshold, ticker tie-break, empty sets."""
-    rows = [
-        ("H1", "STOCK", [0, 1, 2]),
-        ("H2", "STOCK", [3, 4, 5]),
-        ("E1", "ETF", [0, 1, 2, 3]),
-        ("E2", "ETF", [1, 2, 3, 4]),
-        ("E3", "ETF", [0, 1, 2, 3, 4, 5]),
-        ("E4", "ETF", [0, 1, 2, 3, 4, 5]),
-    ]
-    from comove.operators.similarity import minhash_signatures
-
-    df = spark.createDataFrame(rows, "ticker string, source string, bits array<int>")
-    sig = minhash_signatures(df.withColumn("n_bits", F.size("bits")))
-    # Every pair collides when signatures share a table; force collisions by
-    # checking the exact answer against the pairs the hash join can find.
-    got = recommend.recommend_etfs(spark, sig, ["h1", "H1", "H2", "NOPE"]).collect()
-    ranked = [(r.etf_ticker, r.avg_distance, r.n_matched) for r in got]
-    assert ("E2", 0.6, 2) not in ranked
-    assert all(t != "E2" for t, _, _ in ranked)
-    e1 = [x for x in ranked if x[0] == "E1"]
-    if e1:
-        assert e1[0] == ("E1", 0.25, 1)
-    order = [t for t, _, _ in ranked]
-    assert order == sorted(order, key=lambda t: ([x for x in ranked if x[0] == t][0][1], t))
-    assert recommend.recommend_etfs(spark, sig, ["NOPE"]).count() == 0
-    with_e1 = {r.etf_ticker for r in recommend.recommend_etfs(spark, sig, ["H1", "H2", "E1"]).collect()}
-    assert "E1" not in with_e1
+    """Matched-only means, the strict threshold and the ticker tie-break."""
+    from comove.functions.columns import jaccard_distance
+
+    holdings = [("H1", [0, 1, 2]), ("H2", [3, 4, 5])]
+    etfs = [("E1", [0, 1, 2, 3]), ("E2", [1, 2, 3, 4]), ("E3", [0, 1, 2, 3, 4, 5]), ("E4", [0, 1, 2, 3, 4, 5])]
+    rows = [(1, h, "STOCK", e, hb, eb) for h, hb in holdings for e, eb in etfs]
+    df = spark.createDataFrame(
+        rows, "portfolio_id long, input_ticker string, input_source string, etf_ticker string, a array<int>, b array<int>"
+    )
+    nb = df.withColumn("distance", jaccard_distance("a", "b")).where(F.col("distance") < 0.6)
+    got = [tuple(r) for r in recommend.rank_top(recommend.etf_scores(nb)).orderBy("rank").collect()]
+    assert got == [(1, 1, "E1", 0.25, 1), (1, 2, "E3", 0.5, 2), (1, 3, "E4", 0.5, 2)]
+
+
+def test_odd_tables_match_sql(spark):
+    """Nulls, repeated rows and repeated keys: resolution and ranking still match."""
+    d = data_dir("odd")
+    r = returns.log_returns(read_bar_table(spark, f"{d}/price_bars.parquet"))
+    sig = build_similarity_index(r).signatures
+    h = spark.read.parquet(f"{d}/holdings.parquet")
+    assert_same(recommend.unresolved_holdings(h, sig), d, recommend.UNRESOLVED_HOLDINGS_SQL)
+    assert_same(recommend.recommend_portfolios(h, sig), d, recommend.RECOMMEND_PORTFOLIOS_SQL)

@@ -8,13 +8,13 @@ from comove.sources.bars import read_bar_table
 from tests.conftest import assert_same, data_dir
 
 
-@pytest.mark.parametrize("sf", ["sf0.001", "sf0.01"])
+@pytest.mark.parametrize("sf", ["sf0.001", "sf0.01", "odd"])
 def test_valid_bars_match_sql(spark, sf):
     bars = read_bar_table(spark, f"{data_dir(sf)}/price_bars.parquet")
     assert_same(cleaning.valid_bars(bars), data_dir(sf), cleaning.VALID_BARS_SQL)
 
 
-@pytest.mark.parametrize("sf", ["sf0.001", "sf0.01"])
+@pytest.mark.parametrize("sf", ["sf0.001", "sf0.01", "odd"])
 def test_log_returns_match_sql(spark, sf):
     bars = read_bar_table(spark, f"{data_dir(sf)}/price_bars.parquet")
     assert_same(returns.log_returns(bars), data_dir(sf), returns.LOG_RETURNS_SQL)
