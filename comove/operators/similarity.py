@@ -22,6 +22,8 @@ from comove.operators.features import _Z_CELLS_SQL
 
 MAX_DISTANCE = 0.6
 NUM_TABLES = 10
+# Sub-buckets per hash value in the candidate join (see candidate_pairs).
+SALTS = 8
 PRIME = 2038074743
 # MinHash coefficients (a_t, b_t) for tables t = 0..9, drawn by Spark's
 # MinHashLSH with seed 42: h_t(i) = ((1 + i) * a_t + b_t) mod 2038074743.
@@ -81,16 +83,22 @@ def _hash_keys(sig: DataFrame, name: str, rows_per_band: int = 1) -> DataFrame:
 
 
 def candidate_pairs(left: DataFrame, right: DataFrame, rows_per_band: int = 1,
-                    left_name: str = "stock_ticker", right_name: str = "etf_ticker") -> DataFrame:
+                    left_name: str = "stock_ticker", right_name: str = "etf_ticker",
+                    salts: int = SALTS) -> DataFrame:
     """Pairs whose signatures agree on at least one band, with ``n_shared``.
 
     The equi-join on (band, key) emits one row per colliding band; the
     aggregate that follows collapses them per pair before any bits move.
-    Adaptive execution splits a hot bucket's partition across tasks.
+    A popular hash value can hold a large share of all series, so each left
+    key gets a salt from its ticker and the right keys are copied once per
+    salt: one bucket's work is split over ``salts`` tasks and every pair still
+    meets exactly once.
     """
-    lk = _hash_keys(left, left_name, rows_per_band)
-    rk = _hash_keys(right, right_name, rows_per_band)
-    hits = lk.join(rk, ["band", "key"])
+    lk = _hash_keys(left, left_name, rows_per_band).withColumn(
+        "salt", F.pmod(F.xxhash64(left_name), F.lit(salts)).cast("int"))
+    rk = _hash_keys(right, right_name, rows_per_band).withColumn(
+        "salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    hits = lk.join(rk, ["band", "key", "salt"])
     return hits.groupBy(left_name, right_name).agg(F.count(F.lit(1)).cast("int").alias("n_shared"))
 
 
