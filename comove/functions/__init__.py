@@ -6,8 +6,10 @@ from comove.functions.columns import (
     decoded_file_uri,
     is_missing,
     jaccard_distance,
+    of_source,
     present,
     source_from_path,
+    tag_source,
     ticker_from_path,
     year_month,
 )
@@ -18,8 +20,10 @@ __all__ = [
     "decoded_file_uri",
     "is_missing",
     "jaccard_distance",
+    "of_source",
     "present",
     "source_from_path",
+    "tag_source",
     "ticker_from_path",
     "year_month",
 ]
