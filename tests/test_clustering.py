@@ -78,3 +78,22 @@ def test_cluster_profiles_counts_members(spark):
     got = {r.cluster: (r.n_series, round(r.avg_mean_ret, 6), round(r.avg_std_ret, 6))
            for r in clustering.cluster_profiles(monthly, clusters).collect()}
     assert got == {0: (2, 0.2, 0.3), 1: (1, 1.0, 1.0)}
+
+
+def test_kmeans_fit_law_and_best_score(spark, z):
+    """Each series sits nearest its own cluster mean; labels keep the best score."""
+    import numpy as np
+
+    d, zz = z
+    labels = clustering.kmeans_labels(zz, 5).join(zz, ["ticker", "source"]).collect()
+    assert sorted({r.cluster for r in labels}) == [0, 1, 2, 3, 4]
+    X = np.array([r.z for r in labels])
+    c = np.array([r.cluster for r in labels])
+    means = np.array([X[c == k].mean(axis=0) for k in range(5)])
+    dist = ((X[:, None, :] - means[None, :, :]) ** 2).sum(axis=2)
+    own = dist[np.arange(len(c)), c]
+    assert np.all(own <= dist.min(axis=1) * (1 + 1e-6) + 1e-12)
+    scores, best = clustering.kmeans_sweep(zz)
+    top = max(r.silhouette for r in scores.collect())
+    again = clustering.silhouette(best.join(zz, ["ticker", "source"])).collect()[0].silhouette
+    assert abs(again - top) < 1e-9
