@@ -174,19 +174,19 @@ def kmeans_sweep(z: DataFrame, ks=SWEEP_KS, seed: int = SEED, max_iter: int = MA
     # sized by the number of series rather than by the upstream shuffle.
     data = z.select(*SERIES, "z").repartition(max(1, n // SERIES_PER_PARTITION + 1)).persist()
     results, best = [], None
+    vec = data.select(*SERIES, "z", array_to_vector("z").alias("v"))
     for k in ks:
         if k >= n:
             continue
-        _, labelled = fit_kmeans(data, k, seed, max_iter)
-        labelled = labelled.persist()
-        score = silhouette(labelled).collect()[0].silhouette
+        model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=TOLERANCE, featuresCol="v",
+                       predictionCol="prediction").fit(vec)
+        # The score does not depend on how clusters are numbered, so only the
+        # winning fit is relabelled.
+        raw = model.transform(vec).select(*SERIES, "z", F.col("prediction").cast("int").alias("cluster"))
+        score = silhouette(raw).collect()[0].silhouette
         results.append((k, score))
         if score is not None and (best is None or score > best[1]):
-            if best is not None:
-                best[2].unpersist()
-            best = (k, score, labelled)
-        else:
-            labelled.unpersist()
+            best = (k, score, model)
     chosen = best[0] if best else None
     scores = spark.createDataFrame(
         [(k, s, k == chosen) for k, s in results], "k int, silhouette double, selected boolean"
@@ -194,7 +194,7 @@ def kmeans_sweep(z: DataFrame, ks=SWEEP_KS, seed: int = SEED, max_iter: int = MA
     if best is None:
         labels = data.select(*SERIES, F.lit(0).alias("cluster"))
     else:
-        labels = best[2].select(*SERIES, "cluster")
+        labels = relabel_by_smallest_member(best[2].transform(vec).drop("v")).select(*SERIES, "cluster")
     return scores, labels
 
 
