@@ -173,7 +173,10 @@ def exact_similar_pairs(index: DataFrame, max_distance: float = MAX_DISTANCE) ->
     stocks, etfs = index.where(F.col("source") == STOCK), index.where(F.col("source") == ETF)
     sp = _prefix_tokens(stocks, rank, min_sim, "stock_ticker").withColumnRenamed("n_bits", "na")
     ep = _prefix_tokens(etfs, rank, min_sim, "etf_ticker").withColumnRenamed("n_bits", "nb")
-    cand = sp.join(ep, "pos").where(
+    # Salted like the hashed join: a position in many prefixes is split over tasks.
+    sp = sp.withColumn("salt", F.pmod(F.xxhash64("stock_ticker"), F.lit(SALTS)).cast("int"))
+    ep = ep.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    cand = sp.join(ep, ["pos", "salt"]).where(
         (F.col("nb") >= F.col("na") * min_sim) & (F.col("na") >= F.col("nb") * min_sim)
     )
     pairs = cand.select("stock_ticker", "etf_ticker").distinct()
