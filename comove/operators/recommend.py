@@ -19,10 +19,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from comove.functions.columns import ETF
-from comove.operators.sizing import bounded_broadcast
+from comove.operators.sizing import BROADCAST_ROWS, bounded_broadcast
 from comove.operators.similarity import _SIG_SQL, MAX_DISTANCE, _with_distance, candidate_pairs
 
 TOP_N = 10
+# Sub-keys of a held series when its portfolios are joined without broadcast.
+FAN_OUT_SALTS = 16
 
 
 def portfolio_symbols(holdings: DataFrame) -> DataFrame:
@@ -81,19 +83,36 @@ def held_pairs(resolved: DataFrame, sig: DataFrame, max_distance: float = MAX_DI
     )
 
 
+def _fan_out(resolved: DataFrame, pairs: DataFrame, max_rows: int) -> DataFrame:
+    """Join each held series' similar ETFs to every portfolio holding it.
+
+    Small pair tables (by count) are broadcast. Otherwise the join shuffles,
+    salted: one widely held series can carry a large share of all holdings,
+    so its rows are spread over ``FAN_OUT_SALTS`` sub-keys (by portfolio) and
+    its pairs are copied to each.
+    """
+    keys = ["input_ticker", "input_source"]
+    left = resolved.select("portfolio_id", F.col("ticker").alias("input_ticker"),
+                           F.col("source").alias("input_source"))
+    if pairs.count() <= max_rows:
+        out = left.join(F.broadcast(pairs), keys)
+    else:
+        left = left.withColumn("salt", F.pmod(F.xxhash64("portfolio_id"), F.lit(FAN_OUT_SALTS)).cast("int"))
+        right = pairs.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(FAN_OUT_SALTS - 1))))
+        out = left.join(right, [*keys, "salt"])
+    return out.select("portfolio_id", "input_ticker", "input_source", "etf_ticker", "distance")
+
+
 def holding_neighbours(holdings: DataFrame, sig: DataFrame, max_distance: float = MAX_DISTANCE,
-                       resolved: DataFrame | None = None) -> DataFrame:
+                       resolved: DataFrame | None = None, max_broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Per portfolio, each holding paired with every similar ETF it does not hold.
 
     Returns ``portfolio_id, input_ticker, input_source, etf_ticker, distance``.
     """
     resolved = resolved if resolved is not None else resolved_holdings(holdings, sig)
     # Cached: the size check and the join read the same pairs.
-    pairs = bounded_broadcast(held_pairs(resolved, sig, max_distance).persist())
-    fanned = resolved.join(
-        pairs,
-        (resolved["ticker"] == pairs["input_ticker"]) & (resolved["source"] == pairs["input_source"]),
-    ).select("portfolio_id", "input_ticker", "input_source", "etf_ticker", "distance")
+    pairs = held_pairs(resolved, sig, max_distance).persist()
+    fanned = _fan_out(resolved, pairs, max_broadcast_rows)
     held = portfolio_symbols(holdings)
     return fanned.join(
         held,

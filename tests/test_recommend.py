@@ -84,3 +84,11 @@ def test_odd_tables_match_sql(spark):
     h = spark.read.parquet(f"{d}/holdings.parquet")
     assert_same(recommend.unresolved_holdings(h, sig), d, recommend.UNRESOLVED_HOLDINGS_SQL)
     assert_same(recommend.recommend_portfolios(h, sig), d, recommend.RECOMMEND_PORTFOLIOS_SQL)
+
+
+def test_salted_fan_out_equals_broadcast(spark, ctx):
+    """Forcing the shuffled, salted fan-out gives the same neighbours."""
+    d, sig, holdings, portfolios = ctx
+    small = recommend.holding_neighbours(holdings, sig)
+    big = recommend.holding_neighbours(holdings, sig, max_broadcast_rows=0)
+    assert sorted(map(tuple, small.collect())) == sorted(map(tuple, big.collect()))
