@@ -9,8 +9,9 @@ The similarity work never scales with the number of portfolios: hashed
 candidates are found once between the *distinct* held series and the ETFs,
 de-duplicated on ids, checked against the threshold, and only then fanned out
 to portfolios. The per-series index and the held-series pair table are
-broadcast when a row count proves them small; otherwise Spark shuffles, and
-adaptive execution splits the partition of a very widely held series.
+broadcast when a row count proves them small; otherwise the fan-out join
+shuffles with salted sub-keys, so a very widely held series is spread over
+many tasks.
 """
 
 from __future__ import annotations
