@@ -292,7 +292,7 @@ def recommendations_csv(spark, tables):
 def portfolio_summary(spark, tables):
     h, sig = holdings(spark, tables), _signatures(spark, tables)
     resolved = recommend.resolved_holdings(h, sig)
-    recs = recommend.recommend_portfolios(h, sig)
+    recs = recommend.recommend_portfolios(h, sig, resolved=resolved)
     return recommend.portfolio_summary(portfolios(spark, tables), h, resolved, recs)
 
 

@@ -145,9 +145,9 @@ def rank_top(scores: DataFrame, top_n: int = TOP_N, keys=("portfolio_id",)) -> D
 
 
 def recommend_portfolios(holdings: DataFrame, sig: DataFrame, top_n: int = TOP_N,
-                         max_distance: float = MAX_DISTANCE) -> DataFrame:
+                         max_distance: float = MAX_DISTANCE, resolved: DataFrame | None = None) -> DataFrame:
     """The top ETFs for every portfolio in the holdings table, in one plan."""
-    return rank_top(etf_scores(holding_neighbours(holdings, sig, max_distance)), top_n)
+    return rank_top(etf_scores(holding_neighbours(holdings, sig, max_distance, resolved)), top_n)
 
 
 def holdings_from_symbols(spark: SparkSession, symbols: list[str], portfolio_id: int = 0) -> DataFrame:
