@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from comove.llm import fingerprints, id_files, mixing, packing, quality
+from comove.llm import dialogues, fingerprints, id_files, languages, mixing, near_copies, packing, private_data, quality
 from comove.llm.tokens import read_vocabulary, tokenizer_path
 
 
@@ -40,3 +40,23 @@ def token_id_files(spark: SparkSession, folder: str) -> DataFrame:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of every document stands in the packed training sequences."""
     return packing.placements(packing.pack(table(spark, folder), read_vocabulary(tokenizer_path()), with_ids=False))
+
+
+def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies that every document belongs to, on three-word shingles at 0.85."""
+    return near_copies.near_copies(table(spark, folder), words=3, percent=85)
+
+
+def private_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document, with the terms that reveal it."""
+    return private_data.private_spans(table(spark, folder))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, by a model that a third of them had no part in."""
+    return languages.identify_held_out(table(spark, folder))
+
+
+def dialogue_perspectives(spark: SparkSession, folder: str) -> DataFrame:
+    """Every conversation from the perspective of each of its speakers; reads ``conversations.parquet``."""
+    return dialogues.perspectives(table(spark, folder, "conversations"))
