@@ -9,9 +9,10 @@
    are left out; passages that many documents have in common hardly occur there.
 3. The first node of each list gives its name to a bundle, which the list's
    nodes join. Nodes that share a list therefore meet in a bundle, most of them
-   in one only. Nodes whose sketches are too far from all others leave it.
-4. Bundles are compared on whole sets. A large bundle is cut into blocks, and
-   each two blocks meet in a group of their own, so no task gets all of it.
+   in one only. The sketch of the union of two nodes estimates how alike they
+   are; a node without any promising partner leaves the bundle.
+4. What is left is compared on whole sets. A large bundle is cut into blocks,
+   and each two blocks meet in a group of their own, so no task gets all of it.
    Only as many links leave a group as connect what it found.
 5. Links are joined into components by repeated minimum over neighbours.
 """
@@ -27,13 +28,13 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from comove.llm.shared import shuffle_partitions, stored
+from comove.llm.shared import BitFilter, shuffle_partitions, stored
 
 SKETCH = 32
 #: Shingles in a block of a bundle, up to MOST_BLOCKS blocks; and the most that a block may have.
-BLOCK_SHINGLES, MOST_BLOCKS, LARGEST_BLOCK = 50_000, 32, 4_000_000
-#: Size in bits of the filter that keeps documents without any candidate from being read again in full.
-FILTER_BITS = 1 << 24
+BLOCK_SHINGLES, MOST_BLOCKS, LARGEST_BLOCK = 100_000, 32, 4_000_000
+#: How far below the wanted likeness an estimate may lie, about four times its standard deviation.
+MARGIN = 0.27
 
 _MIX = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
 
@@ -73,26 +74,30 @@ def shingle_sets(texts: list[str | None], words: int) -> list[np.ndarray]:
     return out
 
 
-def _column(values: list[np.ndarray]) -> pa.Array:
-    return pa.array([x.tobytes() for x in values], pa.binary())
-
-
 def sketches(docs: DataFrame, words: int) -> DataFrame:
-    """``doc_id, n_shingles, node, sketch`` of every document; ``node`` stands for the set, and is null for an empty one."""
+    """``doc_id, n_shingles, content, number, sketch`` of every document.
+
+    ``content`` stands for the set, and is null for an empty one; ``number`` is each row's own.
+    """
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from pyspark import TaskContext
+
+        number = TaskContext.get().partitionId() << 33
         for batch in batches:
             for part in _parts(batch):
                 sets = shingle_sets(part.column(1).to_pylist(), words)
                 low = [x[:SKETCH].view(np.int64) for x in sets]
                 ends = np.cumsum([0, *map(len, low)]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays([
-                    part.column(0), pa.array([len(x) for x in sets], pa.int64()), _nodes(sets),
+                    part.column(0), pa.array([len(x) for x in sets], pa.int64()), _contents(sets),
+                    pa.array(range(number, number + len(sets)), pa.int64()),
                     pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(low))),
-                ], names=["doc_id", "n_shingles", "node", "sketch"])
+                ], names=["doc_id", "n_shingles", "content", "number", "sketch"])
+                number += len(sets)
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(
-        rows, "doc_id long, n_shingles long, node binary, sketch array<long>")
+        rows, "doc_id long, n_shingles long, content binary, number long, sketch array<long>")
 
 
 def _parts(batch: pa.RecordBatch, chars: int = 8_000_000) -> Iterator[pa.RecordBatch]:
@@ -105,7 +110,7 @@ def _parts(batch: pa.RecordBatch, chars: int = 8_000_000) -> Iterator[pa.RecordB
         at = end
 
 
-def _nodes(sets: list[np.ndarray]) -> pa.Array:
+def _contents(sets: list[np.ndarray]) -> pa.Array:
     return pa.array([xxhash.xxh3_128_digest(x.tobytes()) if len(x) else None for x in sets], pa.binary())
 
 
@@ -122,30 +127,71 @@ def _bundles(nodes: DataFrame) -> DataFrame:
     return lists.join(first, "value").select("node", "bundle").distinct()
 
 
+def _dealt(bundles: DataFrame) -> DataFrame:
+    """``bundles`` with ``low`` and ``high``: rows of a bundle meet in a group for each two of its blocks."""
+    weight = bundles.groupBy("bundle").agg(F.sum("n_shingles").alias("total"), F.count("*").alias("n")).where("n > 1")
+    blocks = F.greatest(F.least(F.ceil(F.col("total") / BLOCK_SHINGLES), F.lit(MOST_BLOCKS)), F.ceil(F.col("total") / LARGEST_BLOCK))
+    sized = bundles.join(stored(weight.select("bundle", blocks.cast("int").alias("blocks")), "bundle-blocks"), "bundle")
+    met = sized.withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+    met = met.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    return met.withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other")).drop("own", "other", "blocks")
+
+
+def promising(sketches: list[np.ndarray], least: float) -> np.ndarray:
+    """Which sketches have a partner that is alike by at least ``least``, as the sketch of their union estimates it."""
+    table = np.full((len(sketches), SKETCH), np.iinfo(np.uint64).max)
+    sizes = np.array([len(x) for x in sketches])
+    for i, x in enumerate(sketches):
+        table[i, : len(x)] = x
+    inside, found = np.arange(SKETCH) < sizes[:, None], np.zeros(len(sketches), bool)
+    for i, own in enumerate(sketches):
+        if found[i]:
+            continue
+        place = np.searchsorted(own, table)
+        both = inside & (own[np.minimum(place, len(own) - 1)] == table)
+        before = np.cumsum(both, axis=1) - both
+        # A value's rank in the union is its rank in both sketches less what they share before it.
+        both &= place + np.arange(SKETCH) - before < SKETCH
+        union = np.minimum(SKETCH, sizes + len(own) - both.sum(axis=1))
+        near = both.sum(axis=1) >= least * union
+        near[i] = False
+        if near.any():
+            found |= near
+            found[i] = True
+    return found
+
+
+def _candidates(bundles: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """The rows of ``bundles`` whose node has a promising partner in the bundle."""
+    rows = _dealt(bundles).select("bundle", "low", "high", "node").join(nodes.select("node", "sketch"), "node")
+
+    def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for bundle, own, found in _groups(batches):
+            near = np.flatnonzero(promising(found, percent / 100 - MARGIN))
+            yield pa.RecordBatch.from_arrays([pa.array([own[i] for i in near], pa.int64()), pa.array([bundle] * len(near), pa.int64())],
+                                             names=["node", "bundle"])
+
+    packed = rows.select("bundle", "low", "high", "node", "sketch")
+    return _grouped(packed).mapInArrow(kept, "node long, bundle long").distinct()
+
+
 def _whole_sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
-    """``node, shingles`` with the whole sets of the wanted nodes, computed from their texts.
+    """``wanted`` with the whole sets of its nodes, computed again from the texts of their first documents.
 
-    ``wanted`` has one document id for each node. A filter of fixed size tells
-    which texts to take; the few that pass it by chance are dropped by the join.
+    A filter of fixed size tells which texts to take; the join drops the few that pass it by chance.
     """
-    place = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
-    bits = wanted.select(place.alias("place")).selectExpr("place div 32 AS at", "shiftleft(1L, cast(place % 32 AS int)) AS bit")
-    marked = bits.groupBy("at").agg(F.bit_or("bit").alias("bits")).toPandas()
-    mask = np.zeros(FILTER_BITS // 32, np.uint32)
-    mask[marked["at"].to_numpy(np.int64)] = marked["bits"].to_numpy(np.int64).astype(np.uint32)
-    shared = docs.sparkSession.sparkContext.broadcast(mask)
+    some = BitFilter(wanted.select(F.xxhash64("doc_id")))
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            at = batch.column(2).to_numpy()
-            batch = batch.filter(pa.array((shared.value[at // 32] >> (at % 32).astype(np.uint32) & 1).astype(bool)))
-            for part in _parts(batch):
+            for part in _parts(batch.filter(pa.array(some.passes(batch.column(2).to_numpy())))):
                 sets = shingle_sets(part.column(1).to_pylist(), words)
-                yield pa.RecordBatch.from_arrays([part.column(0), _nodes(sets), _column(sets)], names=["doc_id", "node", "shingles"])
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0), _contents(sets), pa.array([x.tobytes() for x in sets], pa.binary())], names=["_id", "content", "shingles"])
 
-    found = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), place.alias("place"))
-    sets = found.mapInArrow(rows, "doc_id long, node binary, shingles binary")
-    return sets.join(wanted.withColumnRenamed("doc_id", "_id"), "node").where(F.col("doc_id").eqNullSafe(F.col("_id"))).select("node", "shingles")
+    given = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    sets = given.withColumn("hash", F.xxhash64("doc_id")).mapInArrow(rows, "_id long, content binary, shingles binary")
+    return wanted.join(sets, "content").where(F.col("doc_id").eqNullSafe(F.col("_id")))
 
 
 def linked(sets: list[np.ndarray], percent: int) -> list[int]:
@@ -171,40 +217,38 @@ def linked(sets: list[np.ndarray], percent: int) -> list[int]:
     return label.tolist()
 
 
-def _links(bundled: DataFrame, percent: int) -> DataFrame:
-    """``a, b``: links that connect all nodes of a bundle that are connected by whole sets that are alike."""
-    weight = bundled.groupBy("bundle").agg(F.sum(F.octet_length("shingles") / 8).alias("total"), F.count("*").alias("n")).where("n > 1")
-    blocks = F.greatest(F.least(F.ceil(F.col("total") / BLOCK_SHINGLES), F.lit(MOST_BLOCKS)), F.ceil(F.col("total") / LARGEST_BLOCK))
-    sized = bundled.join(stored(weight.select("bundle", blocks.cast("int").alias("blocks")), "bundle-blocks"), "bundle")
-    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    met = sized.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    groups = met.select("bundle", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "node", "shingles")
-    key = ["bundle", "low", "high"]
-    n = shuffle_partitions(bundled.sparkSession)
+def _links(sets: DataFrame, percent: int) -> DataFrame:
+    """``a, b``: links that connect all nodes of a group that are connected by whole sets that are alike."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for nodes, sets in _groups(batches):
-            label = linked(sets, percent)
-            a, b = zip(*((nodes[i], nodes[to]) for i, to in enumerate(label)), strict=True)
-            yield pa.RecordBatch.from_arrays([pa.array(a, pa.binary()), pa.array(b, pa.binary())], names=["a", "b"])
+        for _, nodes, own in _groups(batches):
+            to = [nodes[i] for i in linked(own, percent)]
+            yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.array(to, pa.int64())], names=["a", "b"])
 
-    return groups.repartition(n, *key).sortWithinPartitions(*key).mapInArrow(rows, "a binary, b binary").where("a != b").distinct()
+    packed = sets.select("bundle", "low", "high", "node", "shingles")
+    return _grouped(packed).mapInArrow(rows, "a long, b long").where("a != b").distinct()
+
+
+def _grouped(rows: DataFrame) -> DataFrame:
+    key = ["bundle", "low", "high"]
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *key).sortWithinPartitions(*key)
 
 
-def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[bytes], list[np.ndarray]]]:
-    """The nodes and sets of each group of sorted rows that has more than one."""
-    last, nodes, sets = None, [], []
+def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[int], list[np.ndarray]]]:
+    """Bundle, nodes and hashes of each group of sorted rows that has more than one."""
+    last, nodes, sets = (0, 0, 0), [], []
     for batch in batches:
-        for *key, node, shingles in zip(*(batch.column(i) for i in range(5)), strict=True):
-            key = [x.as_py() for x in key]
+        keys = zip(*(batch.column(i).to_pylist() for i in range(3)), strict=True)
+        for key, node, own in zip(keys, batch.column(3).to_pylist(), batch.column(4), strict=True):
             if key != last:
                 if len(nodes) > 1:
-                    yield nodes, sets
+                    yield last[0], nodes, sets
                 last, nodes, sets = key, [], []
-            nodes.append(node.as_py())
-            sets.append(np.frombuffer(shingles.as_py(), np.uint64))
+            nodes.append(node)
+            sets.append(np.frombuffer(own.as_py(), np.uint64) if isinstance(own, pa.BinaryScalar)
+                        else own.values.to_numpy().view(np.uint64))
     if len(nodes) > 1:
-        yield nodes, sets
+        yield last[0], nodes, sets
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -243,17 +287,19 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     """
     found = stored(sketches(docs, words), "sketches")
     # Sets that are equal have equal sketches.
-    nodes = stored(found.where("node is not null").groupBy("node").agg(
-        F.min("doc_id").alias("doc_id"), F.count("*").alias("n"), F.first("sketch").alias("sketch")), "nodes")
-    bundles = stored(_bundles(nodes), "bundles")
-    wanted = nodes.select("node", "doc_id").join(bundles.select("node").distinct(), "node")
-    sets = stored(_whole_sets(docs, stored(wanted, "wanted"), words), "shingle-sets")
-    roots = components(_links(bundles.join(sets, "node"), percent))
-    grouped = nodes.select("node", "doc_id", "n").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    nodes = stored(found.where("content is not null").groupBy("content").agg(
+        F.min("number").alias("node"), F.min("doc_id").alias("doc_id"), F.count("*").alias("n"),
+        F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch")), "nodes")
+    sized = nodes.select("node", "n_shingles")
+    bundles = stored(_bundles(nodes).join(sized, "node"), "bundles")
+    near = stored(_candidates(bundles, nodes, percent), "candidates")
+    groups = _dealt(near.join(sized, "node")).join(nodes.select("node", "content", "doc_id"), "node")
+    roots = components(_links(_whole_sets(docs, stored(groups, "groups-to-compare"), words), percent))
+    grouped = nodes.select("node", "content", "doc_id", "n").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = stored(grouped.groupBy("root").agg(F.min("doc_id").alias("component_id"), F.sum("n").alias("all")).where("all > 1").drop("all"), "groups")
-    member = stored(grouped.join(least, "root").select("node", "component_id"), "members")
+    member = stored(grouped.join(least, "root").select("content", "component_id"), "members")
     own = F.coalesce(F.col("component_id"), F.col("doc_id"))
-    return found.select("doc_id", "n_shingles", "node").join(member, "node", "left").select(
+    return found.select("doc_id", "n_shingles", "content").join(member, "content", "left").select(
         "doc_id", "n_shingles", own.alias("component_id"), F.col("doc_id").eqNullSafe(own).alias("kept"))
 
 

@@ -20,15 +20,13 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from comove.llm.shared import stored
+from comove.llm.shared import BitFilter, stored
 
 #: In the order in which spans that start together are listed.
 KINDS = ("email", "ip", "card", "phone", "term")
 DISCLOSURE, CONTEXTS = 0.5, 3
 #: Words on each side of an entity that count as beside it, and how far in characters they are looked for.
 NEAR_WORDS, NEAR_CHARS = 8, 160
-#: Size in bits of the filter that spares most words a place in the shuffle.
-FILTER_BITS = 1 << 24
 
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -120,32 +118,27 @@ def find_entities(docs: DataFrame) -> DataFrame:
     return _keyed(docs).mapInArrow(rows, f"doc_id long, text_key long, found {_SPANS}, beside {_BESIDE}")
 
 
-def _filter(terms: DataFrame) -> np.ndarray:
-    """A bit for each term's hash, in a mask of fixed size."""
+def _filter(terms: DataFrame) -> BitFilter:
 
-    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            at = [xxhash.xxh3_64_intdigest(x) % FILTER_BITS for x in batch.column(0).to_pylist()]
-            yield pa.RecordBatch.from_arrays([pa.array(at, pa.int64())], names=["at"])
+            yield pa.RecordBatch.from_arrays([pa.array(_hashes(batch.column(0).to_pylist()))], names=["hash"])
 
-    bits = terms.select("term").mapInArrow(places, "at long").selectExpr("at div 32 AS word", "shiftleft(1L, cast(at % 32 AS int)) AS bit")
-    marked = bits.groupBy("word").agg(F.bit_or("bit").alias("bits")).toPandas()
-    mask = np.zeros(FILTER_BITS // 32, np.uint32)
-    mask[marked["word"].to_numpy(np.int64)] = marked["bits"].to_numpy(np.int64).astype(np.uint32)
-    return mask
+    return BitFilter(terms.select("term").mapInArrow(hashed, "hash long"))
 
 
-def _marked(terms: list[str], mask: np.ndarray) -> list[str]:
-    if not terms:
-        return terms
-    at = np.array([xxhash.xxh3_64_intdigest(x) for x in terms], np.uint64) % np.uint64(FILTER_BITS)
-    hit = (mask[at // np.uint64(32)] >> (at % np.uint64(32)).astype(np.uint32)) & 1
-    return [terms[i] for i in np.flatnonzero(hit)]
+def _hashes(terms: list[str]) -> np.ndarray:
+    return np.array([xxhash.xxh3_64_intdigest(x) for x in terms], np.uint64).view(np.int64)
+
+
+def _marked(terms: set[str], some: BitFilter) -> list[str]:
+    own = list(terms)
+    return [own[i] for i in np.flatnonzero(some.passes(_hashes(own)))]
 
 
 def _documents_with(docs: DataFrame, terms: DataFrame) -> DataFrame:
     """``term, n_docs``: in how many documents each of the terms stands. Tasks count before they send."""
-    shared = docs.sparkSession.sparkContext.broadcast(_filter(terms))
+    some = _filter(terms)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter = Counter()
@@ -155,7 +148,7 @@ def _documents_with(docs: DataFrame, terms: DataFrame) -> DataFrame:
 
         for batch in batches:
             for text in batch.column(0):
-                counts.update(_marked(list({x.lower() for x in _TERM.findall(text.as_py() or "")}), shared.value))
+                counts.update(_marked({x.lower() for x in _TERM.findall(text.as_py() or "")}, some))
             if len(counts) > 500_000:
                 yield counted()
                 counts.clear()
@@ -178,14 +171,14 @@ def disclosing_terms(docs: DataFrame, found: DataFrame) -> DataFrame:
 
 def find_terms(docs: DataFrame, terms: DataFrame) -> DataFrame:
     """``doc_id, text_key, terms``: where private terms stand, for the documents that have any."""
-    shared = docs.sparkSession.sparkContext.broadcast(_filter(terms))
+    some = _filter(terms)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
             for doc_id, key, text in zip(*(batch.column(i) for i in range(3)), strict=True):
                 places = [(m[0].lower(), m.start(), m.end()) for m in _TERM.finditer(text.as_py())]
-                kept = set(_marked(list({x[0] for x in places}), shared.value))
+                kept = set(_marked({x[0] for x in places}, some))
                 out += [(doc_id.as_py(), key.as_py(), *x) for x in places if x[0] in kept]
             kinds = pa.int64(), pa.int64(), pa.string(), pa.int32(), pa.int32()
             columns = zip(*out, strict=True) if out else [[]] * 5

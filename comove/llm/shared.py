@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,3 +57,27 @@ def range_starts(docs: DataFrame, key: str) -> list[int]:
 def range_of(starts: list[int], at: Column) -> Column:
     """The number of the range that ``at`` lies in."""
     return F.size(F.filter(F.array(*map(F.lit, starts)), lambda x: x <= at)) - 1
+
+
+class BitFilter:
+    """A filter of fixed size for 64-bit hashes: all that it was made of pass, and few others.
+
+    It spares rows a place in a shuffle. Its size doesn't depend on the data;
+    with very many hashes more rows pass, and what follows has to drop them anyway.
+    """
+
+    BITS = 1 << 24
+
+    def __init__(self, hashes: DataFrame):
+        """``hashes`` has one column of longs. At most one number for each 32 bits reaches the driver."""
+        place = F.pmod(F.col(hashes.columns[0]), F.lit(self.BITS))
+        words = hashes.select(place.alias("at")).selectExpr("at div 32 AS word", "shiftleft(1L, cast(at % 32 AS int)) AS bit")
+        marked = words.groupBy("word").agg(F.bit_or("bit").alias("bits")).toPandas()
+        mask = np.zeros(self.BITS // 32, np.uint32)
+        mask[marked["word"].to_numpy(np.int64)] = marked["bits"].to_numpy(np.int64).astype(np.uint32)
+        self._mask = hashes.sparkSession.sparkContext.broadcast(mask)
+
+    def passes(self, hashes: np.ndarray) -> np.ndarray:
+        """Whether each signed 64-bit hash may be one of the filter's."""
+        at = hashes.astype(np.int64) % self.BITS
+        return (self._mask.value[at // 32] >> (at % 32).astype(np.uint32) & 1).astype(bool)
