@@ -32,7 +32,7 @@ from comove.llm.shared import BitFilter, shuffle_partitions, stored
 
 SKETCH = 32
 #: Shingles in a block of a bundle, up to MOST_BLOCKS blocks; and the most that a block may have.
-BLOCK_SHINGLES, MOST_BLOCKS, LARGEST_BLOCK = 100_000, 32, 4_000_000
+BLOCK_SHINGLES, MOST_BLOCKS, LARGEST_BLOCK = 400_000, 32, 4_000_000
 #: How far below the wanted likeness an estimate may lie, about four times its standard deviation.
 MARGIN = 0.27
 
