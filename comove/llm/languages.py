@@ -14,13 +14,9 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LinearSVC
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from comove.llm.shared import stored
-
 #: Languages by family. One that isn't listed is a family of its own.
 FAMILIES = {
     "germanic": ("af", "da", "de", "en", "is", "nl", "no", "sv"),
@@ -30,7 +26,8 @@ FAMILIES = {
 #: About so many labelled documents of each language are learned from.
 SAMPLE = 1_000
 FEATURES = 2_048
-ITERATIONS = 40
+#: Steps and weight decay of the machines' training.
+STEPS, DECAY = 300, 1e-4
 UNKNOWN = "und"
 
 _LETTER = re.compile(r"[^\W\d_]")
@@ -100,22 +97,36 @@ class Model:
         return names, scores
 
 
-def _fit(rows: DataFrame, label: str, names: list[str]) -> Choice:
+def machine(rows: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, float]:
+    """A linear support vector machine for labels of 1 and -1: squared hinge loss, by accelerated gradient steps.
+
+    Rows have length 1 and a constant of 1 for the bias, so the loss curves by at most 4 and steps of a quarter are safe.
+    """
+    rows = np.hstack([rows, np.ones((len(rows), 1), rows.dtype)])
+    # Both sides count alike, however many rows they have.
+    share = np.where(labels > 0, 0.5 / max(1, (labels > 0).sum()), 0.5 / max(1, (labels < 0).sum()))
+    now = ahead = np.zeros(rows.shape[1])
+    for step in range(STEPS):
+        short = np.maximum(0, 1 - labels * (rows @ ahead))
+        last, now = now, ahead - 0.25 * (DECAY * ahead - 2 * (share * labels * short) @ rows)
+        ahead = now + step / (step + 3) * (now - last)
+    return now[:-1], float(now[-1])
+
+
+def _fit(rows: np.ndarray, labels: np.ndarray, names: list[str]) -> Choice:
     choice = Choice(names)
     for a, b in combinations(range(len(names)), 2):
-        two = rows.where(F.col(label).isin(names[a], names[b])).select(
-            "features", (F.col(label) == names[a]).cast("double").alias("label"))
-        fitted = LinearSVC(maxIter=ITERATIONS, regParam=1e-4, standardization=False).fit(two)
-        choice.machines[a, b] = fitted.coefficients.toArray(), fitted.intercept
+        two = np.isin(labels, [names[a], names[b]])
+        choice.machines[a, b] = machine(rows[two], np.where(labels[two] == names[a], 1.0, -1.0))
     return choice
 
 
 def learn(labelled: DataFrame) -> Model:
     """Fit on ``doc_id, text, lang``; rows without a language, or without text, teach nothing.
 
-    A bounded sample is used: ``SAMPLE`` documents of each language are
-    expected, chosen by a hash of their ids, so the same rows give the same
-    model.
+    The machines are fitted on a bounded sample: ``SAMPLE`` documents of each
+    language are expected, or all if there are fewer, chosen by a hash of their
+    ids. The same rows give the same model.
     """
     rows = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
     counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}  # one row for each language
@@ -123,26 +134,24 @@ def learn(labelled: DataFrame) -> Model:
         return Model(Choice([]), {})
     share = F.create_map(*(F.lit(x) for lang, n in counts.items() for x in (lang, SAMPLE / n)))
     place = F.pmod(F.xxhash64(F.lit("learn"), "doc_id"), F.lit(1 << 30)) / float(1 << 30)
-    families = F.create_map(*(F.lit(x) for lang in counts for x in (lang, family(lang))))
-
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = 0
-            for found in features(batch.column(2).to_pylist()):
+            for found in features(batch.column(1).to_pylist()):
                 flat = pa.array(found.astype(np.float32).ravel())
                 ends = pa.array(np.arange(len(found) + 1, dtype=np.int32) * FEATURES)
-                part = batch.slice(at, len(found))
-                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.ListArray.from_arrays(ends, flat)],
-                                                 names=["lang", "family", "weights"])
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(found)), pa.ListArray.from_arrays(ends, flat)],
+                                                 names=["lang", "weights"])
                 at += len(found)
 
-    sample = rows.where(place < share[F.col("lang")]).select("lang", families[F.col("lang")].alias("family"), "text")
-    weighed = stored(sample.mapInArrow(weigh, "lang string, family string, weights array<float>"), "language-sample")
-    learned = weighed.select("lang", "family", array_to_vector("weights").alias("features"))
-    seen = sorted((r["family"], r["lang"]) for r in weighed.select("family", "lang").distinct().collect())
-    names = sorted({f for f, _ in seen})
-    own = {name: [lang for f, lang in seen if f == name] for name in names}
-    return Model(_fit(learned, "family", names), {name: _fit(learned, "lang", own[name]) for name in names})
+    sample = rows.where(place < share[F.col("lang")]).select("lang", F.col("text").cast("string").alias("text"))
+    # The sample's features are all that reaches the driver: 8 KB for each of its documents.
+    found = sample.mapInArrow(weigh, "lang string, weights array<float>").toArrow()
+    weights = found["weights"].combine_chunks().flatten().to_numpy().reshape(-1, FEATURES)
+    labels = np.array(found["lang"].to_pylist(), object)
+    of = np.array([family(x) for x in labels], object)
+    names = sorted(set(of))
+    return Model(_fit(weights, of, names), {x: _fit(weights[of == x], labels[of == x], sorted(set(labels[of == x]))) for x in names})
 
 
 def held_out() -> Column:
