@@ -18,7 +18,7 @@ from comove.operators import cleaning, clustering, feed, features, profile, reco
 from comove.plans import model as model_plan
 from comove.plans.index import build_similarity_index as index_from_returns
 from comove.plans.prepare import prepare_returns as run_prepare
-from comove.plans.storage import durable, output_root
+from comove.plans.storage import durable, output_root, version
 from comove.sources.bars import read_bar_table, read_bar_table_with_path, read_feed
 from comove.streaming.feed import FeedStore, RecommendationStore
 from comove.streaming.feed import stream_bar_ingest as stream_ingest
@@ -395,11 +395,11 @@ def feed_revisions(spark, tables):
 
 
 def _stream_dir(spark, job: str, tables: str) -> str:
-    """A job's streaming state folder, one per input folder so runs never mix."""
-    import hashlib
+    """A job's streaming state, which later sessions go on with.
 
-    tag = hashlib.sha1(os.path.abspath(tables).encode()).hexdigest()[:12]
-    return f"{output_dir(spark, job)}/{tag}"
+    What streams add to was built from the price files, so new price files start anew.
+    """
+    return f"{output_dir(spark, job)}/{version(spark, _table(tables, 'price_bars'))}"
 
 
 def _feed_store(spark, tables, job: str, derived: bool = True) -> FeedStore:

@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 from comove.operators.cleaning import SERIES
 from comove.operators.features import _Z_CELLS_SQL
 from comove.operators.sizing import bounded_broadcast
+from comove.plans.storage import durable
 
 SWEEP_KS = (5, 10, 15, 20, 25)
 SEED = 42
@@ -165,14 +166,13 @@ def kmeans_sweep(z: DataFrame, ks=SWEEP_KS, seed: int = SEED, max_iter: int = MA
 
     Returns ``(scores, best_labels)``: a ``k, silhouette, selected`` table and
     the labels of the best k (highest silhouette, smaller k on a tie), or
-    every series in cluster 0 when no k qualifies. The input is cached for
-    the sweep and released after it.
+    every series in cluster 0 when no k qualifies.
     """
     spark = z.sparkSession
     n = z.count()
-    # Every k reads the vectors about thirty times: cache them, in partitions
+    # Every k reads the vectors about thirty times: store them, in partitions
     # sized by the number of series rather than by the upstream shuffle.
-    data = z.select(*SERIES, "z").repartition(max(1, n // SERIES_PER_PARTITION + 1)).persist()
+    data = durable(z.select(*SERIES, "z").repartition(max(1, n // SERIES_PER_PARTITION + 1)))
     results, best = [], None
     vec = data.select(*SERIES, "z", array_to_vector("z").alias("v"))
     for k in ks:

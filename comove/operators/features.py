@@ -20,9 +20,7 @@ from pyspark.sql import functions as F
 from comove.functions.columns import year_month
 from comove.operators.cleaning import SERIES
 from comove.operators.returns import LOG_RETURNS_SQL
-
-# The axis is one entry per calendar month; a longer one means bad dates.
-MAX_MONTHS = 12 * 1000
+from comove.plans.storage import durable
 
 
 def monthly_stats(returns: DataFrame) -> DataFrame:
@@ -55,10 +53,7 @@ def month_axis(monthly: DataFrame) -> DataFrame:
 
 def collect_axis(monthly: DataFrame) -> list[str]:
     """The month axis as a Python list (bounded by the calendar)."""
-    months = [r.year_month for r in month_axis(monthly).orderBy("position").collect()]
-    if len(months) > MAX_MONTHS:
-        raise ValueError(f"month axis has {len(months)} entries; dates look corrupt")
-    return months
+    return [r.year_month for r in month_axis(monthly).orderBy("position").collect()]
 
 
 def feature_vectors(monthly: DataFrame, months: list[str]) -> DataFrame:
@@ -143,10 +138,10 @@ def feature_pipeline(returns: DataFrame):
     """
     # Monthly stats and vectors are one row per series-month and per series:
     # small next to the returns, and read by the axis, the moments and the
-    # transform, so they are cached instead of recomputed from the bars.
-    monthly = monthly_stats(returns).persist()
+    # transform, so they are stored instead of recomputed from the bars.
+    monthly = durable(monthly_stats(returns))
     months = collect_axis(monthly)
-    vectors = feature_vectors(monthly, months).persist()
+    vectors = durable(feature_vectors(monthly, months))
     scaler = fit_scaler(vectors)
     return months, vectors, scaler.transform(vectors)
 

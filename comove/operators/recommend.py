@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from comove.functions.columns import ETF
 from comove.operators.sizing import BROADCAST_ROWS, bounded_broadcast
 from comove.operators.similarity import _SIG_SQL, MAX_DISTANCE, _with_distance, candidate_pairs
+from comove.plans.storage import durable
 
 TOP_N = 10
 # Sub-keys of a held series when its portfolios are joined without broadcast.
@@ -104,22 +105,27 @@ def _fan_out(resolved: DataFrame, pairs: DataFrame, max_rows: int) -> DataFrame:
     return out.select("portfolio_id", "input_ticker", "input_source", "etf_ticker", "distance")
 
 
+def _similar_to_holdings(holdings: DataFrame, sig: DataFrame, max_distance: float, resolved: DataFrame | None,
+                         max_broadcast_rows: int) -> DataFrame:
+    resolved = resolved if resolved is not None else resolved_holdings(holdings, sig)
+    # The size check and the join read the same pairs.
+    return _fan_out(resolved, durable(held_pairs(resolved, sig, max_distance)), max_broadcast_rows)
+
+
+def _not_held(etfs: DataFrame, holdings: DataFrame) -> DataFrame:
+    """``etfs`` without rows whose portfolio lists the ETF itself."""
+    held = portfolio_symbols(holdings)
+    same = (etfs["portfolio_id"] == held["portfolio_id"]) & (etfs["etf_ticker"] == held["symbol"])
+    return etfs.join(held, same, "left_anti")
+
+
 def holding_neighbours(holdings: DataFrame, sig: DataFrame, max_distance: float = MAX_DISTANCE,
                        resolved: DataFrame | None = None, max_broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Per portfolio, each holding paired with every similar ETF it does not hold.
 
     Returns ``portfolio_id, input_ticker, input_source, etf_ticker, distance``.
     """
-    resolved = resolved if resolved is not None else resolved_holdings(holdings, sig)
-    # Cached: the size check and the join read the same pairs.
-    pairs = held_pairs(resolved, sig, max_distance).persist()
-    fanned = _fan_out(resolved, pairs, max_broadcast_rows)
-    held = portfolio_symbols(holdings)
-    return fanned.join(
-        held,
-        (fanned["portfolio_id"] == held["portfolio_id"]) & (fanned["etf_ticker"] == held["symbol"]),
-        "left_anti",
-    )
+    return _not_held(_similar_to_holdings(holdings, sig, max_distance, resolved, max_broadcast_rows), holdings)
 
 
 def etf_scores(neighbours: DataFrame, keys=("portfolio_id",)) -> DataFrame:
@@ -146,8 +152,13 @@ def rank_top(scores: DataFrame, top_n: int = TOP_N, keys=("portfolio_id",)) -> D
 
 def recommend_portfolios(holdings: DataFrame, sig: DataFrame, top_n: int = TOP_N,
                          max_distance: float = MAX_DISTANCE, resolved: DataFrame | None = None) -> DataFrame:
-    """The top ETFs for every portfolio in the holdings table, in one plan."""
-    return rank_top(etf_scores(holding_neighbours(holdings, sig, max_distance, resolved)), top_n)
+    """The top ETFs for every portfolio in the holdings table, in one plan.
+
+    Whether an ETF is held depends on the portfolio alone, so ETFs are scored
+    first, and only one row for each portfolio and ETF is checked.
+    """
+    similar = _similar_to_holdings(holdings, sig, max_distance, resolved, BROADCAST_ROWS)
+    return rank_top(_not_held(etf_scores(similar), holdings), top_n)
 
 
 def holdings_from_symbols(spark: SparkSession, symbols: list[str], portfolio_id: int = 0) -> DataFrame:

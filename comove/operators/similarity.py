@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from comove.functions.columns import ETF, STOCK, jaccard_distance
 from comove.operators.cleaning import SERIES
 from comove.operators.features import _Z_CELLS_SQL
+from comove.plans.storage import durable
 
 MAX_DISTANCE = 0.6
 NUM_TABLES = 10
@@ -191,7 +192,7 @@ def lsh_recall(sig: DataFrame, max_distance: float = MAX_DISTANCE) -> DataFrame:
     and ``all_pairs`` is the product of two counts (no pairs are formed).
     """
     exact = exact_similar_pairs(sig, max_distance).select(F.lit("exact").alias("kind"))
-    cand = lsh_candidate_pairs(sig).cache()
+    cand = durable(lsh_candidate_pairs(sig))
     found = cand.where(F.col("distance") < max_distance).select(F.lit("found").alias("kind"))
     cands = cand.select(F.lit("candidate").alias("kind"))
     series = sig.select(F.when(F.col("source") == STOCK, "stock").when(F.col("source") == ETF, "etf").alias("kind"))

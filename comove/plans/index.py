@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from comove.operators import features, similarity
+from comove.plans.storage import durable
 
 
 @dataclass
@@ -31,6 +32,6 @@ class SimilarityIndex:
 def build_similarity_index(returns: DataFrame) -> SimilarityIndex:
     """Feature vectors, z-scores, bits and MinHash signatures of every series."""
     months, vectors, z = features.feature_pipeline(returns)
-    # Every join and size check reads the signatures: keep them cached.
-    sig = similarity.minhash_signatures(similarity.binary_features(z)).persist()
+    # Every join and size check reads the signatures.
+    sig = durable(similarity.minhash_signatures(similarity.binary_features(z)))
     return SimilarityIndex(months, vectors, z, sig)

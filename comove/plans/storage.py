@@ -2,33 +2,64 @@
 
 Long plans are cut with a reliable ``checkpoint()`` into the folder the
 cluster names in ``spark.checkpoint.dir``: shared storage that survives the
-loss of any executor.
+loss of any executor, and of the session.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-
+import hashlib
+import tempfile
 
-def checkpoint_root(spark: SparkSession) -> str | None:
-    """The session's reliable checkpoint folder, if one is configured."""
-    d = spark.sparkContext.getCheckpointDir()
-    if d:
-        return d
-    return spark.conf.get("spark.checkpoint.dir", None)
+from pyspark.sql import DataFrame, SparkSession
 
 
 def output_root(spark: SparkSession) -> str:
-    """Shared folder for job output: the checkpoint folder, else the warehouse."""
-    return checkpoint_root(spark) or spark.conf.get("spark.sql.warehouse.dir")
+    """Shared folder for job output, the same in every session that has the same settings.
+
+    Spark keeps checkpoints in a new folder for each session, so that one
+    can't hold state that outlives it; the folder above it can.
+    """
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    own = spark.sparkContext.getCheckpointDir()
+    return configured or (own.rstrip("/").rsplit("/", 1)[0] if own else spark.conf.get("spark.sql.warehouse.dir"))
 
 
 def durable(df: DataFrame) -> DataFrame:
     """Materialise ``df`` to the reliable checkpoint folder and cut its lineage.
 
-    Without a configured checkpoint folder the frame is cached instead, so
-    lost partitions are recomputed from their lineage.
+    Nothing is cached, so a later query never gets rows of files that have
+    since changed. Only a local session may leave the folder unset.
     """
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df.persist()
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        configured = df.sparkSession.conf.get("spark.checkpoint.dir", None)
+        if not configured and not context.master.startswith("local"):
+            raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
+        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="comove-checkpoints-"))
+    return df.checkpoint(eager=True)
+
+
+def _file_system(spark: SparkSession, path: str):
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), place
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    system, place = _file_system(spark, path)
+    return system.exists(place)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path on any storage that Spark reads is a folder."""
+    system, place = _file_system(spark, path)
+    return system.exists(place) and system.getFileStatus(place).isDirectory()
+
+
+def version(spark: SparkSession, path: str) -> str:
+    """A short name for the state of a table's files, from their paths, sizes and times."""
+    system, place = _file_system(spark, path)
+    files, found = system.listFiles(place, True), []
+    while files.hasNext():
+        f = files.next()
+        found.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return hashlib.sha1(repr(sorted(found)).encode()).hexdigest()[:12]
