@@ -20,9 +20,10 @@ import pyarrow.compute as pc
 #: Code points handled at once, which bounds a task's memory; one longer text is handled alone.
 BATCH_CHARS = 24_000_000
 #: Ids put in place at once.
-_SLICE_WORDS = 1_000_000
+_SLICE_WORDS = 250_000
 #: Distinct words joined into one string for the tokenizer.
 _JOINED_WORDS = 2_000
+_HELD_TEXTS = 16
 _WHITE = r"[\s\p{Z}\x0b\x{85}]"
 
 
@@ -47,8 +48,12 @@ class TextEncoder:
             self._opens_word[number] = piece.startswith("Ġ")  # a space, as byte-level vocabularies write it
 
     def _plain(self, texts: list[str]) -> list[np.ndarray]:
-        found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, np.uint32) for x in found]
+        # The tokenizer's own results are many times larger than the ids, so only a few are held at once.
+        out = []
+        for at in range(0, len(texts), _HELD_TEXTS):
+            found = self._tokenizer.encode_batch_fast(texts[at : at + _HELD_TEXTS], add_special_tokens=False)
+            out += [np.array(x.ids, np.uint32) for x in found]
+        return out
 
     def _words(self, column: pa.Array, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of `` word`` for every word, joined, and the number of ids of each."""
