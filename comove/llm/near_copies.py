@@ -260,7 +260,11 @@ def components(links: DataFrame) -> DataFrame:
     have any number of links.
     """
     links = stored(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
-    state = None
+
+    def state() -> tuple:
+        return links.agg(F.count("*"), F.sum(F.xxhash64("a", "b") % (1 << 31))).first()
+
+    before = state()
     while True:
         both = links.unionAll(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = stored(both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m")), "least")
@@ -269,10 +273,10 @@ def components(links: DataFrame) -> DataFrame:
         least = stored(up.groupBy("a").agg(F.min("b").alias("m")), "least")
         down = up.join(least, "a").where("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
         links = stored(down.unionAll(least.select("a", F.col("m").alias("b"))).distinct(), "links")
-        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b") % (1 << 31))).first()
-        if now == state:
+        now = state()
+        if now == before:
             return links.select(F.col("a").alias("node"), F.col("b").alias("root"))
-        state = now
+        before = now
 
 
 def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
