@@ -6,17 +6,18 @@ are left out of the index. The distance of two series is the Jaccard
 distance of their bits, ``1 - |A n B| / |A u B|`` in doubles, and a pair is
 similar when it is strictly below the threshold.
 
-Joins are equi-joins on hash keys (LSH) or on rare prefix positions (exact
-prefix filtering), never a cross product. Candidate pairs are de-duplicated on
-their ids first (partial aggregation), and only then joined to the bits.
+Joins are equi-joins on hash keys (LSH) or on classes of similar set sizes
+(exact). Bits are compared as 64-bit words.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from comove.functions.columns import ETF, STOCK, jaccard_distance
+from comove.functions.columns import ETF, STOCK
 from comove.operators.cleaning import SERIES
 from comove.operators.features import _Z_CELLS_SQL
 from comove.plans.storage import durable
@@ -103,12 +104,30 @@ def candidate_pairs(left: DataFrame, right: DataFrame, rows_per_band: int = 1,
     return hits.groupBy(left_name, right_name).agg(F.count(F.lit(1)).cast("int").alias("n_shared"))
 
 
+_WORDS = """transform(sequence(0, cast(array_max(bits) div 64 AS int)),
+    w -> aggregate(filter(bits, b -> b div 64 = w), 0L, (x, b) -> x | shiftleft(1L, b % 64)))"""
+
+
+def _packed(index: DataFrame) -> DataFrame:
+    """``ticker, source, n, words``: each set's size, and its positions as bits of 64-bit words."""
+    return index.select(*SERIES, F.size("bits").alias("n"), F.expr(_WORDS).alias("words"))
+
+
+def _side(packed: DataFrame, name: str, side: str, *keys) -> DataFrame:
+    return packed.select(F.col("ticker").alias(name), F.col("n").alias(f"_n{side}"), F.col("words").alias(f"_{side}"), *keys)
+
+
+def _distance() -> Column:
+    """Jaccard distance of the packed sets ``_a`` and ``_b``; the shorter one has no bits beyond its end."""
+    shared = F.zip_with("_a", "_b", lambda a, b: F.coalesce(F.bit_count(a.bitwiseAND(b)), F.lit(0)))
+    both = F.aggregate(shared, F.lit(0), lambda total, n: total + n)
+    return F.lit(1.0) - both / (F.col("_na") + F.col("_nb") - both)
+
+
 def _with_distance(pairs: DataFrame, left: DataFrame, right: DataFrame,
                    left_name: str, right_name: str) -> DataFrame:
-    lb = left.select(F.col("ticker").alias(left_name), F.col("bits").alias("_a"))
-    rb = right.select(F.col("ticker").alias(right_name), F.col("bits").alias("_b"))
-    out = pairs.join(lb, left_name).join(rb, right_name)
-    return out.withColumn("distance", jaccard_distance("_a", "_b")).drop("_a", "_b")
+    out = pairs.join(_side(_packed(left), left_name, "a"), left_name).join(_side(_packed(right), right_name, "b"), right_name)
+    return out.withColumn("distance", _distance()).drop("_a", "_b", "_na", "_nb")
 
 
 def lsh_candidate_pairs(sig: DataFrame) -> DataFrame:
@@ -137,52 +156,32 @@ def banded_similar_pairs(sig: DataFrame, rows_per_band: int = 2, max_distance: f
     return out.where(F.col("distance") < max_distance).select("stock_ticker", "etf_ticker", "distance")
 
 
-def _prefix_tokens(index: DataFrame, rank: DataFrame, min_sim: float, name: str) -> DataFrame:
-    """Each set's prefix under the global rare-first order of positions.
-
-    Two sets with Jaccard similarity at least ``min_sim`` share a position
-    among their first ``|A| - ceil(min_sim * |A|) + 1`` positions in that
-    order, so joining prefixes finds every such pair.
-    """
-    toks = index.select(F.col("ticker").alias(name), "n_bits", F.explode("bits").alias("pos"))
-    toks = toks.join(F.broadcast(rank), "pos")
-    w = Window.partitionBy(name).orderBy("order")
-    plen = F.col("n_bits") - F.ceil(F.col("n_bits") * F.lit(min_sim)) + 1
-    return (
-        toks.withColumn("i", F.row_number().over(w))
-        .where(F.col("i") <= plen)
-        .select(name, "n_bits", "pos")
-    )
-
-
 def exact_similar_pairs(index: DataFrame, max_distance: float = MAX_DISTANCE) -> DataFrame:
     """All stock-ETF pairs strictly below the threshold, found without hashing.
 
-    Prefix filtering: positions are ordered rarest first; a pair is a
-    candidate when the sets' short prefixes share a position and their sizes
-    allow the similarity. Every candidate is then checked exactly, so the
-    result equals the all-pairs answer without forming all pairs.
+    Sets can only be that similar if their sizes are, so sizes are put into
+    classes, each ``1 / similarity`` times as wide as the one before, and an ETF
+    also looks into the classes beside its own. Each class is split into a
+    square of cells by stock and by ETF, about as many as there are shuffle
+    partitions: any two series meet in one cell only, and no task gets a whole
+    class.
     """
     if not 0 < max_distance <= 1:
         raise ValueError("max_distance must be in (0, 1]")
-    # Slightly below the true bound: a longer prefix only adds candidates.
-    min_sim = max(0.0, 1.0 - max_distance - 1e-9)
-    freq = index.select(F.explode("bits").alias("pos")).groupBy("pos").count()
-    # One row per feature position (bounded by the month axis), so a global
-    # order over it is cheap and safe to broadcast.
-    rank = freq.select("pos", F.row_number().over(Window.orderBy("count", "pos")).alias("order"))
-    stocks, etfs = index.where(F.col("source") == STOCK), index.where(F.col("source") == ETF)
-    sp = _prefix_tokens(stocks, rank, min_sim, "stock_ticker").withColumnRenamed("n_bits", "na")
-    ep = _prefix_tokens(etfs, rank, min_sim, "etf_ticker").withColumnRenamed("n_bits", "nb")
-    # Salted like the hashed join: a position in many prefixes is split over tasks.
-    sp = sp.withColumn("salt", F.pmod(F.xxhash64("stock_ticker"), F.lit(SALTS)).cast("int"))
-    ep = ep.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    cand = sp.join(ep, ["pos", "salt"]).where(
-        (F.col("nb") >= F.col("na") * min_sim) & (F.col("na") >= F.col("nb") * min_sim)
-    )
-    pairs = cand.select("stock_ticker", "etf_ticker").distinct()
-    out = _with_distance(pairs, stocks, etfs, "stock_ticker", "etf_ticker")
-    return out.where(F.col("distance") < max_distance).select("stock_ticker", "etf_ticker", "distance")
+    # Slightly below the true bound, so rounding cannot part a pair.
+    min_sim = 1.0 - max_distance - 1e-9
+    size_class = F.floor(F.log("n") / -math.log(min_sim)) if min_sim > 0 else F.lit(0).cast("long")
+    side = math.isqrt(int(index.sparkSession.conf.get("spark.sql.shuffle.partitions")) - 1) + 1
+    sets = _packed(index).withColumn("size_class", size_class)
+    own = F.pmod(F.xxhash64("ticker"), F.lit(side)).cast("int")
+    every = F.explode(F.sequence(F.lit(0), F.lit(side - 1)))
+    beside = F.explode(F.sequence(F.col("size_class") - 1, F.col("size_class") + 1))
+    stocks = _side(sets.where(F.col("source") == STOCK), "stock_ticker", "a", "size_class", own.alias("row"), every.alias("column"))
+    etfs = _side(sets.where(F.col("source") == ETF).withColumn("size_class", beside), "etf_ticker", "b",
+                 "size_class", every.alias("row"), own.alias("column"))
+    close = (F.col("_nb") >= F.col("_na") * min_sim) & (F.col("_na") >= F.col("_nb") * min_sim)
+    pairs = stocks.join(etfs, ["size_class", "row", "column"]).where(close)
+    return pairs.select("stock_ticker", "etf_ticker", _distance().alias("distance")).where(F.col("distance") < max_distance)
 
 
 def lsh_recall(sig: DataFrame, max_distance: float = MAX_DISTANCE) -> DataFrame:
