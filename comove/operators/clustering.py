@@ -5,20 +5,17 @@ are renumbered so that cluster 0 holds the smallest member by (ticker,
 source), cluster 1 the next, and so on: the numbering no longer depends on
 the fit's internal order.
 
-The silhouette uses squared Euclidean distance in its closed form. For a
-cluster C with n members, vector sum S and sum of squared norms Q, the mean
-squared distance from x to C is ``|x|^2 - 2 x.S / n + Q / n``; for x's own
-cluster the self term is dropped with ``(n |x|^2 - 2 x.S + Q) / (n - 1)``.
-Only k cluster summaries travel to the tasks, never pairs of points.
+The silhouette is MLlib's, with squared Euclidean distance: only k cluster
+summaries travel to the tasks, never pairs of points.
 """
 
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from comove.operators.cleaning import SERIES
 from comove.operators.features import _Z_CELLS_SQL
@@ -29,7 +26,6 @@ SWEEP_KS = (5, 10, 15, 20, 25)
 SEED = 42
 MAX_ITER = 30
 TOLERANCE = 1e-4
-SERIES_PER_PARTITION = 20_000
 
 
 def relabel_by_smallest_member(assigned: DataFrame, col: str = "prediction") -> DataFrame:
@@ -87,73 +83,18 @@ def nearest_centroid(z: DataFrame, n_centres: int = 5) -> DataFrame:
     return assign_nearest(z, first_series_centres(z, n_centres)).select(*SERIES, "cluster", "z")
 
 
-def _cluster_summaries(assigned: DataFrame) -> DataFrame:
-    """Per cluster: size, vector sum and sum of squared norms."""
-    cells = assigned.select("cluster", F.posexplode("z").alias("j", "x"))
-    sums = cells.groupBy("cluster", "j").agg(F.sum("x").alias("s"))
-    vec = sums.groupBy("cluster").agg(F.array_sort(F.collect_list(F.struct("j", "s"))).alias("_s"))
-    sizes = assigned.groupBy("cluster").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(F.aggregate("z", F.lit(0.0), lambda acc, x: acc + x * x)).alias("q"),
-    )
-    return sizes.join(vec, "cluster", "left").select(
-        "cluster", "n", "q", F.coalesce(F.transform("_s", lambda e: e["s"]), F.array().cast("array<double>")).alias("s")
-    )
-
-
-def silhouette_points(assigned: DataFrame) -> DataFrame:
-    """Silhouette of every point (``s``) from the cluster summaries.
-
-    The k summaries are collected (k short vectors) and each task scores its
-    points with numpy against all of them.
-    """
-    import numpy as np
-
-    summ = sorted(_cluster_summaries(assigned).collect(), key=lambda r: r.cluster)
-    ids = np.array([r.cluster for r in summ])
-    ns = np.array([r.n for r in summ], dtype=float)
-    qs = np.array([r.q for r in summ], dtype=float)
-    width = max((len(r.s) for r in summ), default=0)
-    S = np.array([list(r.s) + [0.0] * (width - len(r.s)) for r in summ], dtype=float).reshape(len(summ), width)
-
-    def score(batches):
-        import pandas as pd
-
-        for pdf in batches:
-            if pdf.empty:
-                yield pdf.assign(s=pd.Series(dtype=float))[["ticker", "source", "cluster", "s"]]
-                continue
-            X = np.vstack([np.asarray(v, dtype=float) for v in pdf["z"]]) if width else np.zeros((len(pdf), 0))
-            x2 = (X * X).sum(axis=1)
-            dot = X @ S.T
-            mean_d = x2[:, None] - 2 * dot / ns[None, :] + qs[None, :] / ns[None, :]
-            own = np.searchsorted(ids, pdf["cluster"].to_numpy())
-            n_own = ns[own]
-            rows = np.arange(len(pdf))
-            a = np.where(n_own > 1, (n_own * x2 - 2 * dot[rows, own] + qs[own]) / np.maximum(n_own - 1, 1), 0.0)
-            a = np.maximum(a, 0.0)
-            other = mean_d.copy()
-            other[rows, own] = np.inf
-            b = other.min(axis=1) if len(ids) > 1 else np.full(len(pdf), np.nan)
-            b = np.maximum(b, 0.0)
-            denom = np.maximum(a, b)
-            s = np.where((n_own <= 1) | (denom == 0), 0.0, (b - a) / np.where(denom == 0, 1, denom))
-            yield pd.DataFrame({"ticker": pdf["ticker"], "source": pdf["source"],
-                                "cluster": pdf["cluster"], "s": s})
-
-    schema = T.StructType([
-        T.StructField("ticker", T.StringType()), T.StructField("source", T.StringType()),
-        T.StructField("cluster", T.IntegerType()), T.StructField("s", T.DoubleType()),
-    ])
-    return assigned.select("ticker", "source", "cluster", "z").mapInPandas(score, schema)
+def silhouette_score(points: DataFrame, col: str = "cluster") -> tuple[float | None, int]:
+    """Mean silhouette of the vectors ``v`` and the number of used clusters; one cluster has no score."""
+    used = points.select(col).distinct().count()
+    if used < 2:
+        return None, used
+    return ClusteringEvaluator(featuresCol="v", predictionCol=col).evaluate(points), used
 
 
 def silhouette(assigned: DataFrame) -> DataFrame:
     """Mean silhouette and number of used clusters; null with one cluster."""
-    pts = silhouette_points(assigned)
-    return pts.agg(
-        F.avg("s").alias("_m"), F.count_distinct("cluster").cast("int").alias("n_clusters")
-    ).select(F.when(F.col("n_clusters") > 1, F.col("_m")).alias("silhouette"), "n_clusters")
+    points = durable(assigned.select("cluster", array_to_vector("z").alias("v")))
+    return assigned.sparkSession.createDataFrame([silhouette_score(points)], "silhouette double, n_clusters int")
 
 
 def cluster_composition(assigned: DataFrame) -> DataFrame:
@@ -169,10 +110,10 @@ def kmeans_sweep(z: DataFrame, ks=SWEEP_KS, seed: int = SEED, max_iter: int = MA
     every series in cluster 0 when no k qualifies.
     """
     spark = z.sparkSession
-    n = z.count()
-    # Every k reads the vectors about thirty times: store them, in partitions
-    # sized by the number of series rather than by the upstream shuffle.
-    data = durable(z.select(*SERIES, "z").repartition(max(1, n // SERIES_PER_PARTITION + 1)))
+    # Every k reads the vectors about thirty times, so they are stored, in
+    # partitions that adaptive execution sizes.
+    data = durable(z.select(*SERIES, "z").repartition(*SERIES))
+    n = data.count()
     results, best = [], None
     vec = data.select(*SERIES, "z", array_to_vector("z").alias("v"))
     for k in ks:
@@ -182,8 +123,7 @@ def kmeans_sweep(z: DataFrame, ks=SWEEP_KS, seed: int = SEED, max_iter: int = MA
                        predictionCol="prediction").fit(vec)
         # The score does not depend on how clusters are numbered, so only the
         # winning fit is relabelled.
-        raw = model.transform(vec).select(*SERIES, "z", F.col("prediction").cast("int").alias("cluster"))
-        score = silhouette(raw).collect()[0].silhouette
+        score, _ = silhouette_score(model.transform(vec), "prediction")
         results.append((k, score))
         if score is not None and (best is None or score > best[1]):
             best = (k, score, model)
