@@ -141,7 +141,7 @@ def log_returns(spark, tables):
 
 def reduction_report(spark, tables):
     b = bars(spark, tables)
-    return profile.reduction_report(b, returns.log_returns(b))
+    return profile.reduction_report(profile.ticker_profile(b), returns.log_returns(b))
 
 
 def return_distribution(spark, tables):
