@@ -6,10 +6,8 @@ from comove.functions.columns import (
     decoded_file_uri,
     is_missing,
     jaccard_distance,
-    of_source,
     present,
     source_from_path,
-    tag_source,
     ticker_from_path,
     year_month,
 )
@@ -20,10 +18,8 @@ __all__ = [
     "decoded_file_uri",
     "is_missing",
     "jaccard_distance",
-    "of_source",
     "present",
     "source_from_path",
-    "tag_source",
     "ticker_from_path",
     "year_month",
 ]

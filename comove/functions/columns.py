@@ -67,13 +67,3 @@ def jaccard_distance(a: str | Column, b: str | Column) -> Column:
     inter = F.size(F.array_intersect(a, b)).cast("double")
     union = F.size(F.array_union(a, b)).cast("double")
     return F.lit(1.0) - inter / union
-
-
-def of_source(df, source: str):
-    """Rows of one asset class (``STOCK`` or ``ETF``)."""
-    return df.where(F.col("source") == source)
-
-
-def tag_source(df, label: str):
-    """Add the asset class as a constant column (for inputs read per folder)."""
-    return df.withColumn("source", F.lit(label))

@@ -125,12 +125,6 @@ def fit_scaler(vectors: DataFrame) -> Scaler:
     return Scaler(tuple(r["mean"] for r in rows), tuple(r["std"] for r in rows))
 
 
-def standardized_features(vectors: DataFrame, scaler: Scaler | None = None) -> DataFrame:
-    """Z-score each position across all series; constant positions become 0."""
-    scaler = scaler or fit_scaler(vectors)
-    return scaler.transform(vectors).select(*SERIES, "z")
-
-
 def feature_pipeline(returns: DataFrame):
     """Monthly stats, axis, vectors and z-scores from a returns table.
 
