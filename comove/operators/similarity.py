@@ -109,8 +109,8 @@ _WORDS = """transform(sequence(0, cast(array_max(bits) div 64 AS int)),
 
 
 def _packed(index: DataFrame) -> DataFrame:
-    """``ticker, source, n, words``: each set's size, and its positions as bits of 64-bit words."""
-    return index.select(*SERIES, F.size("bits").alias("n"), F.expr(_WORDS).alias("words"))
+    """``index`` with ``n``, each set's size, and ``words``, its positions as bits of 64-bit words."""
+    return index.select("*", F.size("bits").alias("n"), F.expr(_WORDS).alias("words"))
 
 
 def _side(packed: DataFrame, name: str, side: str, *keys) -> DataFrame:
