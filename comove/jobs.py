@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from comove.operators import cleaning, clustering, feed, features, profile, recommend, returns, similarity
+from comove.operators import cleaning, clustering, feed, features, profile, recommend, returns, similarity, valuation
 from comove.plans import model as model_plan
 from comove.plans.index import build_similarity_index as index_from_returns
 from comove.plans.prepare import prepare_returns as run_prepare
@@ -24,9 +24,11 @@ from comove.streaming.feed import FeedStore, RecommendationStore
 from comove.streaming.feed import stream_bar_ingest as stream_ingest
 from comove.sources.sinks import (
     read_clusters,
+    read_recommendation_buckets,
     read_recommendations,
     read_returns,
     write_clusters,
+    write_recommendation_buckets,
     write_recommendations,
     write_returns,
 )
@@ -139,6 +141,11 @@ def log_returns(spark, tables):
     return _returns(spark, tables)
 
 
+def gap_returns(spark, tables):
+    """Returns that span a halt or missing days."""
+    return returns.gap_returns(bars(spark, tables))
+
+
 def reduction_report(spark, tables):
     b = bars(spark, tables)
     return profile.reduction_report(profile.ticker_profile(b), returns.log_returns(b))
@@ -289,6 +296,18 @@ def recommendations_csv(spark, tables):
     return read_recommendations(spark, out)
 
 
+def recommendations_bucketed(spark, tables, n_buckets: int = 64):
+    """All recommendations saved in a fixed number of folders, then read back."""
+    out = f"{output_dir(spark, 'recommendations_bucketed')}/recommendations"
+    write_recommendation_buckets(recommend_portfolios(spark, tables), out, n_buckets)
+    return read_recommendation_buckets(spark, out)
+
+
+def portfolio_valuation(spark, tables):
+    """Cost, value and weight of every position."""
+    return valuation.portfolio_valuation(holdings(spark, tables), bars(spark, tables))
+
+
 def portfolio_summary(spark, tables):
     h, sig = holdings(spark, tables), _signatures(spark, tables)
     resolved = recommend.resolved_holdings(h, sig)
@@ -445,6 +464,13 @@ def daily_refresh(spark, tables):
     return recs
 
 
+def recommendation_changes(spark, tables):
+    """ETFs that entered or left each portfolio's top ranks through the bar feed."""
+    monthly = _feed_store(spark, tables, "recommendation_changes").current_monthly()
+    after = recommend.recommend_portfolios(holdings(spark, tables), durable(_index_from_monthly(monthly)))
+    return recommend.recommendation_changes(recommend_portfolios(spark, tables), after)
+
+
 def stream_recommendations(spark, tables):
     """Recommendations kept current while holdings rows stream in."""
     sig = durable(_signatures(spark, tables))

@@ -161,6 +161,15 @@ def recommend_portfolios(holdings: DataFrame, sig: DataFrame, top_n: int = TOP_N
     return rank_top(_not_held(etf_scores(similar), holdings), top_n)
 
 
+def recommendation_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """ETFs that entered or left a portfolio's top ranks, with their rank on the side that has them."""
+    keys = ["portfolio_id", "etf_ticker"]
+    both = before.select(*keys, F.col("rank").alias("rank_before")).join(
+        after.select(*keys, F.col("rank").alias("rank_after")), keys, "full")
+    change = F.when(F.col("rank_before").isNull(), "entered").when(F.col("rank_after").isNull(), "left")
+    return both.withColumn("change", change).where("change is not null").select(*keys, "change", "rank_before", "rank_after")
+
+
 def holdings_from_symbols(spark: SparkSession, symbols: list[str], portfolio_id: int = 0) -> DataFrame:
     """A one-portfolio holdings table from a list of typed symbols."""
     rows = [(portfolio_id, s) for s in symbols]

@@ -20,6 +20,8 @@ from comove.operators.cleaning import (
     MIN_DAYS,
     MIN_HISTORY_BARS_SQL,
     SERIES,
+    VALID_BARS_SQL,
+    is_valid,
     valid_bars,
 )
 
@@ -91,3 +93,37 @@ l AS (SELECT *, lag(close) OVER (PARTITION BY ticker, source ORDER BY date) AS p
 SELECT date, ticker, source, close, volume, ln(close / prev) AS log_return
 FROM l WHERE prev > 0 AND close > 0
 """
+
+
+def market_days(bars: DataFrame, min_date: str = MIN_DATE) -> DataFrame:
+    """``date, day_number`` of every day on which any series has a valid bar; one row for each day of the calendar."""
+    days = bars.where(is_valid(min_date)).select("date").distinct()
+    return days.withColumn("day_number", F.row_number().over(Window.orderBy("date")))
+
+
+def gap_returns(bars: DataFrame, min_date: str = MIN_DATE, min_days: int = MIN_DAYS) -> DataFrame:
+    """Returns that span market days on which their series has no bar.
+
+    ``n_missing`` counts those days. Such a return covers a halt or missing
+    rows, not one day, and so distorts the month's volatility.
+    """
+    # Market days are numbered, so the days between two bars are a difference.
+    numbered = valid_bars(bars, min_date).join(F.broadcast(market_days(bars, min_date)), "date")
+    whole = series_by_date().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    rows = numbered.select(
+        *SERIES, "date", "close", F.lag("date").over(series_by_date()).alias("previous_date"),
+        (F.col("day_number") - F.lag("day_number").over(series_by_date()) - 1).cast("long").alias("n_missing"),
+        previous_close().alias("prev_close"), F.count(F.lit(1)).over(whole).alias("n_days"))
+    rows = rows.where((F.col("n_days") >= min_days) & (F.col("n_missing") > 0)).withColumn("log_return", log_return())
+    return drop_undefined_returns(rows).select(*SERIES, "date", "previous_date", "n_missing", "log_return")
+
+
+GAP_RETURNS_SQL = f"""
+WITH days AS (SELECT DISTINCT date FROM ({VALID_BARS_SQL})),
+e AS ({MIN_HISTORY_BARS_SQL}),
+l AS (SELECT *, lag(close) OVER w AS prev, lag(date) OVER w AS previous_date FROM e
+      WINDOW w AS (PARTITION BY ticker, source ORDER BY date)),
+g AS (SELECT *, (SELECT count(*) FROM days d WHERE d.date > l.previous_date AND d.date < l.date) AS n_missing
+      FROM l WHERE prev > 0 AND close > 0)
+SELECT ticker, source, date, previous_date, n_missing, ln(close / prev) AS log_return FROM g WHERE n_missing > 0
+"""
