@@ -9,7 +9,7 @@ The similarity work never scales with the number of portfolios: hashed
 candidates are found once between the *distinct* held series and the ETFs,
 de-duplicated on ids, checked against the threshold, and only then fanned out
 to portfolios. The per-series index and the held-series pair table are
-broadcast when a row count proves them small; otherwise the fan-out join
+broadcast when their measured size is small; otherwise the fan-out join
 shuffles with salted sub-keys, so a very widely held series is spread over
 many tasks.
 """
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from comove.functions.columns import ETF
-from comove.operators.sizing import BROADCAST_ROWS, bounded_broadcast
+from comove.operators.sizing import BROADCAST_BYTES, bounded_broadcast, fits_broadcast
 from comove.operators.similarity import _SIG_SQL, MAX_DISTANCE, _with_distance, candidate_pairs
 from comove.plans.storage import durable
 
@@ -85,10 +85,10 @@ def held_pairs(resolved: DataFrame, sig: DataFrame, max_distance: float = MAX_DI
     )
 
 
-def _fan_out(resolved: DataFrame, pairs: DataFrame, max_rows: int) -> DataFrame:
+def _fan_out(resolved: DataFrame, pairs: DataFrame, max_bytes: int) -> DataFrame:
     """Join each held series' similar ETFs to every portfolio holding it.
 
-    Small pair tables (by count) are broadcast. Otherwise the join shuffles,
+    Small pair tables are broadcast. Otherwise the join shuffles,
     salted: one widely held series can carry a large share of all holdings,
     so its rows are spread over ``FAN_OUT_SALTS`` sub-keys (by portfolio) and
     its pairs are copied to each.
@@ -96,7 +96,7 @@ def _fan_out(resolved: DataFrame, pairs: DataFrame, max_rows: int) -> DataFrame:
     keys = ["input_ticker", "input_source"]
     left = resolved.select("portfolio_id", F.col("ticker").alias("input_ticker"),
                            F.col("source").alias("input_source"))
-    if pairs.count() <= max_rows:
+    if fits_broadcast(pairs, max_bytes):
         out = left.join(F.broadcast(pairs), keys)
     else:
         left = left.withColumn("salt", F.pmod(F.xxhash64("portfolio_id"), F.lit(FAN_OUT_SALTS)).cast("int"))
@@ -106,10 +106,10 @@ def _fan_out(resolved: DataFrame, pairs: DataFrame, max_rows: int) -> DataFrame:
 
 
 def _similar_to_holdings(holdings: DataFrame, sig: DataFrame, max_distance: float, resolved: DataFrame | None,
-                         max_broadcast_rows: int) -> DataFrame:
+                         max_broadcast_bytes: int) -> DataFrame:
     resolved = resolved if resolved is not None else resolved_holdings(holdings, sig)
     # The size check and the join read the same pairs.
-    return _fan_out(resolved, durable(held_pairs(resolved, sig, max_distance)), max_broadcast_rows)
+    return _fan_out(resolved, durable(held_pairs(resolved, sig, max_distance)), max_broadcast_bytes)
 
 
 def _not_held(etfs: DataFrame, holdings: DataFrame) -> DataFrame:
@@ -120,12 +120,12 @@ def _not_held(etfs: DataFrame, holdings: DataFrame) -> DataFrame:
 
 
 def holding_neighbours(holdings: DataFrame, sig: DataFrame, max_distance: float = MAX_DISTANCE,
-                       resolved: DataFrame | None = None, max_broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+                       resolved: DataFrame | None = None, max_broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Per portfolio, each holding paired with every similar ETF it does not hold.
 
     Returns ``portfolio_id, input_ticker, input_source, etf_ticker, distance``.
     """
-    return _not_held(_similar_to_holdings(holdings, sig, max_distance, resolved, max_broadcast_rows), holdings)
+    return _not_held(_similar_to_holdings(holdings, sig, max_distance, resolved, max_broadcast_bytes), holdings)
 
 
 def etf_scores(neighbours: DataFrame, keys=("portfolio_id",)) -> DataFrame:
@@ -157,7 +157,7 @@ def recommend_portfolios(holdings: DataFrame, sig: DataFrame, top_n: int = TOP_N
     Whether an ETF is held depends on the portfolio alone, so ETFs are scored
     first, and only one row for each portfolio and ETF is checked.
     """
-    similar = _similar_to_holdings(holdings, sig, max_distance, resolved, BROADCAST_ROWS)
+    similar = _similar_to_holdings(holdings, sig, max_distance, resolved, BROADCAST_BYTES)
     return rank_top(_not_held(etf_scores(similar), holdings), top_n)
 
 

@@ -90,5 +90,5 @@ def test_salted_fan_out_equals_broadcast(spark, ctx):
     """Forcing the shuffled, salted fan-out gives the same neighbours."""
     d, sig, holdings, portfolios = ctx
     small = recommend.holding_neighbours(holdings, sig)
-    big = recommend.holding_neighbours(holdings, sig, max_broadcast_rows=0)
+    big = recommend.holding_neighbours(holdings, sig, max_broadcast_bytes=0)
     assert sorted(map(tuple, small.collect())) == sorted(map(tuple, big.collect()))
