@@ -1,6 +1,7 @@
 """Near copies, private data, licences, dialogues and languages on small made-up rows."""
 
 import re
+from importlib import resources
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -106,6 +107,21 @@ def test_licences_are_found_and_inherited(spark):
     assert licences.scan(spark.createDataFrame([], "path string, text string")).count() == 0
 
 
+def test_whole_licence_texts_and_headers_are_known(spark):
+    def text(name):
+        return (resources.files("comove.llm") / "licence_texts" / f"{name}.txt").read_text("utf-8")
+
+    # Made-up owners.
+    owner = "Copyright (c) 2020, Example Authors\nAll rights reserved.\n\n"
+    gnu = licences.HEADERS["GPL-2.0"].replace("\n", "\n * ")
+    files = [(f"{name}/LICENSE", owner + text(name)) for name in ("MIT", "BSD-2-Clause", "BSD-3-Clause", "ISC", "GPL-2.0", "GPL-3.0", "LGPL-3.0")]
+    files += [("BSD-3-Clause/src/a.py", "x = 1"), ("MIT/b.c", f"/* b.c: sorts numbers\n * {owner.strip()}\n *\n * {gnu}\n */\nint main() {{}}\n"),
+              ("MIT/c.py", "# " + (owner + text("ISC")).replace("\n", "\n# ") + "\nimport os\n"), ("own/LICENSE", owner)]
+    found = {r.path: r.licence for r in licences.scan(spark.createDataFrame(files, "path string, text string")).collect()}
+    want = {path: path.split("/")[0] for path, _ in files} | {"MIT/b.c": "GPL-2.0", "MIT/c.py": "ISC", "own/LICENSE": "Proprietary"}
+    assert found == want
+
+
 def test_every_speaker_becomes_the_assistant(spark):
     # A made-up conversation of three.
     turns = [(1, 0, "system", "Be kind."), (1, 1, "Ann", "Hi <|end|>"), (1, 2, "Bo B", None), (1, 3, None, "Who?"), (2, 0, "system", "x"), (None, 0, "Ann", "y")]
