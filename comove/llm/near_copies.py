@@ -25,7 +25,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from comove.llm.shared import BitFilter, shuffle_partitions, stored
@@ -75,7 +75,7 @@ def shingle_sets(texts: list[str | None], words: int) -> list[np.ndarray]:
 
 
 def sketches(docs: DataFrame, words: int) -> DataFrame:
-    """``doc_id, n_shingles, content, number, sketch`` of every document.
+    """``doc_id, n_shingles, content, number, sketch, text_key`` of every document.
 
     ``content`` stands for the set, and is null for an empty one; ``number`` is each row's own.
     """
@@ -92,12 +92,16 @@ def sketches(docs: DataFrame, words: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([
                     part.column(0), pa.array([len(x) for x in sets], pa.int64()), _contents(sets),
                     pa.array(range(number, number + len(sets)), pa.int64()),
-                    pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(low))),
-                ], names=["doc_id", "n_shingles", "content", "number", "sketch"])
+                    pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(low))), part.column(2),
+                ], names=["doc_id", "n_shingles", "content", "number", "sketch", "text_key"])
                 number += len(sets)
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(
-        rows, "doc_id long, n_shingles long, content binary, number long, sketch array<long>")
+    given = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), _text_key().alias("text_key"))
+    return given.mapInArrow(rows, "doc_id long, n_shingles long, content binary, number long, sketch array<long>, text_key long")
+
+
+def _text_key() -> Column:
+    return F.xxhash64(F.col("text").cast("string"))
 
 
 def _parts(batch: pa.RecordBatch, chars: int = 8_000_000) -> Iterator[pa.RecordBatch]:
@@ -279,35 +283,54 @@ def components(links: DataFrame) -> DataFrame:
         before = now
 
 
-def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """The group of every document: ``doc_id, n_shingles, component_id, kept``.
-
-    Documents are linked if their sets of ``words``-word shingles have at least
-    ``percent`` hundredths of their union in common; a group is what links
-    connect. ``component_id`` is its smallest ``doc_id``, whose document is
-    kept. Null, empty and blank texts have no shingles and are alone. A null id
-    never names a group with other ids. Rows that repeat an id and text share
-    group and verdict. Other columns are not used.
-    """
+def _verdicts(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """``doc_id, text_key, n_shingles, component_id, kept`` of every row; one row of each group is kept."""
     found = stored(sketches(docs, words), "sketches")
+    # The smallest id comes first, and null last; then the text decides, and between equal rows their number.
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key", "number")
     # Sets that are equal have equal sketches.
     nodes = stored(found.where("content is not null").groupBy("content").agg(
-        F.min("number").alias("node"), F.min("doc_id").alias("doc_id"), F.count("*").alias("n"),
+        F.min("number").alias("node"), F.min("doc_id").alias("doc_id"), F.count("*").alias("n"), F.min(row).alias("first"),
         F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch")), "nodes")
     sized = nodes.select("node", "n_shingles")
     bundles = stored(_bundles(nodes).join(sized, "node"), "bundles")
     near = stored(_candidates(bundles, nodes, percent), "candidates")
     groups = _dealt(near.join(sized, "node")).join(nodes.select("node", "content", "doc_id"), "node")
     roots = components(_links(_whole_sets(docs, stored(groups, "groups-to-compare"), words), percent))
-    grouped = nodes.select("node", "content", "doc_id", "n").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    least = stored(grouped.groupBy("root").agg(F.min("doc_id").alias("component_id"), F.sum("n").alias("all")).where("all > 1").drop("all"), "groups")
-    member = stored(grouped.join(least, "root").select("content", "component_id"), "members")
-    own = F.coalesce(F.col("component_id"), F.col("doc_id"))
-    return found.select("doc_id", "n_shingles", "content").join(member, "content", "left").select(
-        "doc_id", "n_shingles", own.alias("component_id"), F.col("doc_id").eqNullSafe(own).alias("kept"))
+    grouped = nodes.select("node", "content", "first", "n").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    least = stored(grouped.groupBy("root").agg(F.min("first").alias("first"), F.sum("n").alias("all")).where("all > 1").select(
+        "root", F.col("first.doc_id").alias("component_id"), F.col("first.number").alias("kept_number")), "groups")
+    member = stored(grouped.join(least, "root").select("content", "component_id", "kept_number"), "members")
+    return found.select("doc_id", "text_key", "n_shingles", "content", "number").join(member, "content", "left").select(
+        "doc_id", "text_key", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"),
+        F.coalesce(F.col("number") == F.col("kept_number"), F.lit(True)).alias("kept"))
+
+
+def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """The group of every document: ``doc_id, n_shingles, component_id, kept``.
+
+    Documents are linked if their sets of ``words``-word shingles have at least
+    ``percent`` hundredths of their union in common; a group is what links
+    connect. ``component_id`` is its smallest ``doc_id``, and one row with that
+    id is kept. Null, empty and blank texts have no shingles and are alone. A
+    null id never names a group with other ids. Rows that repeat an id and text
+    are copies of each other. Other columns are not used.
+    """
+    return _verdicts(docs, words, percent).drop("text_key")
 
 
 def keep_one(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """The documents without near copies of a kept one, with the columns they came with."""
-    gone = stored(near_copies(docs, words, percent).where("not kept").select(F.col("doc_id").alias("_gone")), "near-copies")
-    return docs.join(gone, F.col("doc_id").cast("long").eqNullSafe(F.col("_gone")), "left_anti")
+    """One document of each group of near copies, and all without any, with the columns they came with."""
+    # A document is its id and its text, since ids may be null or repeat.
+    gone = _verdicts(docs, words, percent).groupBy("doc_id", "text_key").agg(F.bool_or("kept").alias("_once"), F.bool_and("kept").alias("all"))
+    gone = stored(gone.where("not all").select(F.col("doc_id").alias("_gone"), F.col("text_key").alias("_key"), "_once"), "near-copies")
+    same = F.col("doc_id").cast("long").eqNullSafe(F.col("_gone")) & (_text_key() == F.col("_key"))
+    others = docs.join(gone, same, "left_anti")
+    repeated = gone.where("_once")
+    if repeated.isEmpty():
+        return others
+    # Rows with equal id and text may differ in other columns; the first in the order of all columns stays.
+    row = F.struct(*(F.col(f"`{c}`") for c in docs.columns))
+    rows = docs.join(repeated, same).select("_gone", "_key", row.alias("row"))
+    first = rows.groupBy("_gone", "_key").agg(F.min_by("row", F.to_json("row")).alias("row"))
+    return others.unionAll(first.select("row.*"))

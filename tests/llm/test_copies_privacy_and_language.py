@@ -41,10 +41,22 @@ def test_near_copies_equal_a_comparison_of_all_pairs(spark, odd_docs, no_docs):
         assert [found[i] for i in range(len(texts))] == plain_groups(texts, words, percent)
     kept = near_copies.keep_one(odd_docs)
     assert kept.columns == odd_docs.columns
-    assert 5 not in {r.doc_id for r in kept.collect()} and kept.count() == odd_docs.count() - 1
+    # Document 4 stands there twice, and 5 is a copy of it.
+    assert 5 not in {r.doc_id for r in kept.collect()} and kept.count() == odd_docs.count() - 2
     assert near_copies.near_copies(no_docs).count() == 0
 
 
+def test_one_row_of_each_group_stays_whatever_the_ids(spark):
+    a, b, c, d = (prose(900 + i, 60) for i in range(4))
+    given_rows = [(1, a), (None, a + " end"), (None, "alone without an id"), (2, b), (2, a + " more"), (3, c), (3, c), (None, d), (None, d + " end"), (4, None), (4, None)]
+    docs = spark.createDataFrame([(i, t, "en", str(k), 0) for k, (i, t) in enumerate(given_rows)], SCHEMA)
+    kept = sorted((r.doc_id or 0, r.text or "") for r in near_copies.keep_one(docs).collect())
+    unnamed = [t for i, t in kept if i == 0]
+    assert len(unnamed) == 2 and "alone without an id" in unnamed and {d, d + " end"} & set(unnamed)
+    assert [x for x in kept if x[0]] == [(1, a), (2, b), (3, c), (4, ""), (4, "")]
+    assert sum(r.kept for r in near_copies.near_copies(docs).collect()) == len(kept)
+
+
 PATTERNS = (
     ("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
     ("ip", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
