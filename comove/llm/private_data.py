@@ -3,9 +3,9 @@
 Addresses and numbers are found by their form. Which other words reveal them is
 learned from the corpus: a term discloses an entity if those who read the term
 can guess the entity, that is if at least ``DISCLOSURE`` of all documents with
-the term have it beside that entity. It takes ``CONTEXTS`` different
-surroundings to tell, since in copies of one text every word stands beside the
-same entity. Such terms are private wherever they stand.
+the term have that entity too, wherever in the text. It takes ``CONTEXTS``
+documents that are unlike each other to tell, since in copies of one text every
+word comes with the same entity. Such terms are private wherever they stand.
 """
 
 from __future__ import annotations
@@ -25,8 +25,10 @@ from comove.llm.shared import BitFilter, stored
 #: In the order in which spans that start together are listed.
 KINDS = ("email", "ip", "card", "phone", "term")
 DISCLOSURE, CONTEXTS = 0.5, 3
-#: Words on each side of an entity that count as beside it, and how far in characters they are looked for.
-NEAR_WORDS, NEAR_CHARS = 8, 160
+#: Documents whose gists differ in no more bits are taken for copies: about three quarters of their terms are the same.
+COPY_BITS = 16
+#: Pairs of entity and term that a task counts before it sends them.
+PAIRS_HELD = 200_000
 
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -72,25 +74,39 @@ def entities(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
-def _beside(text: str, found: list[tuple[int, int, int]]) -> list[tuple[int, int, str, bool]]:
-    """Entity, surroundings, term, and whether the document's pair of entity and term is new, for terms beside entities."""
-    out, seen = [], set()
-    for start, kind, end in found:
-        left = _TERM.findall(text[max(0, start - NEAR_CHARS) : start])[-NEAR_WORDS:]
-        right = _TERM.findall(text[end : end + NEAR_CHARS])[:NEAR_WORDS]
-        terms = [x.lower() for x in left + right]
-        entity = xxhash.xxh3_64_intdigest(f"{kind}:{text[start:end].lower()}") >> 1
-        around = xxhash.xxh3_64_intdigest(" ".join(terms)) >> 1
-        for term in set(terms):
-            out.append((entity, around, term, (entity, term) not in seen))
-            seen.add((entity, term))
-    return out
+def _entity_keys(text: str, found: list[tuple[int, int, int]]) -> list[int]:
+    return sorted({xxhash.xxh3_64_intdigest(f"{kind}:{text[start:end].lower()}") >> 1 for start, kind, end in found})
+
+
+def _terms(text: str) -> list[str]:
+    """The distinct terms of a text, without those inside addresses."""
+    if "@" in text:
+        parts, at = [], 0
+        for start, end in _emails(text):
+            parts.append(text[at:start])
+            at = end
+        text = " ".join([*parts, text[at:]])
+    return list({x.lower() for x in _TERM.findall(text)})
+
+
+def _gist(terms: list[str]) -> int:
+    """63 bits, each as in most of the terms' hashes, so texts with much the same terms share most of them."""
+    bits = np.unpackbits(_hashes(terms).view(np.uint8)).reshape(-1, 64)
+    return int(np.packbits(2 * bits.sum(axis=0) > len(bits)).view(np.uint64)[0]) >> 1
+
+
+def _unlike(gists: Column) -> Column:
+    """Up to ``CONTEXTS`` of the gists that are no copies of each other."""
+
+    def more(own: Column, x: Column) -> Column:
+        new = (F.size(own) < CONTEXTS) & F.forall(own, lambda y: F.bit_count(x.bitwiseXOR(y)) > COPY_BITS)
+        return F.when(new, F.concat(own, F.array(x))).otherwise(own)
+
+    return F.aggregate(gists, F.array().cast("array<bigint>"), more)
 
 
 _SPANS = "array<struct<start: int, kind: int, end: int>>"
 _SPAN_TYPE = pa.list_(pa.struct([("start", pa.int32()), ("kind", pa.int32()), ("end", pa.int32())]))
-_BESIDE = "array<struct<entity: bigint, around: bigint, term: string, first: boolean>>"
-_BESIDE_TYPE = pa.list_(pa.struct([("entity", pa.int64()), ("around", pa.int64()), ("term", pa.string()), ("first", pa.bool_())]))
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
@@ -100,22 +116,22 @@ def _keyed(docs: DataFrame) -> DataFrame:
 
 
 def find_entities(docs: DataFrame) -> DataFrame:
-    """``doc_id, text_key, found, beside`` of every document: its entities, and the terms beside them."""
+    """``doc_id, text_key, found, keys, gist`` of every document: where its entities stand, which they are, and its gist if it has any."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = [("start", "kind", "end"), ("entity", "around", "term", "first")]
         for batch in batches:
-            found, beside = [], []
+            found, keys, gists = [], [], []
             for text in batch.column(2):
                 text = text.as_py()
                 own = entities(text)
-                found.append([dict(zip(names[0], x, strict=True)) for x in own])
-                beside.append([dict(zip(names[1], x, strict=True)) for x in _beside(text, own)])
+                found.append([dict(zip(("start", "kind", "end"), x, strict=True)) for x in own])
+                keys.append(_entity_keys(text, own))
+                gists.append(_gist(_terms(text)) if own else None)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(found, _SPAN_TYPE), pa.array(beside, _BESIDE_TYPE)],
-                names=["doc_id", "text_key", "found", "beside"])
+                [batch.column(0), batch.column(1), pa.array(found, _SPAN_TYPE), pa.array(keys, pa.list_(pa.int64())), pa.array(gists, pa.int64())],
+                names=["doc_id", "text_key", "found", "keys", "gist"])
 
-    return _keyed(docs).mapInArrow(rows, f"doc_id long, text_key long, found {_SPANS}, beside {_BESIDE}")
+    return _keyed(docs).mapInArrow(rows, f"doc_id long, text_key long, found {_SPANS}, keys array<long>, gist long")
 
 
 def _filter(terms: DataFrame) -> BitFilter:
@@ -131,9 +147,8 @@ def _hashes(terms: list[str]) -> np.ndarray:
     return np.array([xxhash.xxh3_64_intdigest(x) for x in terms], np.uint64).view(np.int64)
 
 
-def _marked(terms: set[str], some: BitFilter) -> list[str]:
-    own = list(terms)
-    return [own[i] for i in np.flatnonzero(some.passes(_hashes(own)))]
+def _marked(terms: list[str], some: BitFilter) -> list[str]:
+    return [terms[i] for i in np.flatnonzero(some.passes(_hashes(terms)))]
 
 
 def _documents_with(docs: DataFrame, terms: DataFrame) -> DataFrame:
@@ -148,7 +163,7 @@ def _documents_with(docs: DataFrame, terms: DataFrame) -> DataFrame:
 
         for batch in batches:
             for text in batch.column(0):
-                counts.update(_marked({x.lower() for x in _TERM.findall(text.as_py() or "")}, some))
+                counts.update(_marked(_terms(text.as_py() or ""), some))
             if len(counts) > 500_000:
                 yield counted()
                 counts.clear()
@@ -158,11 +173,45 @@ def _documents_with(docs: DataFrame, terms: DataFrame) -> DataFrame:
     return found.groupBy("term").agg(F.sum("n").alias("n_docs")).join(terms.select("term").distinct(), "term")
 
 
+def _together(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """``entity, term, together``: in how many documents both stand, for those that ``CONTEXTS`` unlike documents have. Tasks count before they send."""
+    named = found.select("text_key", "gist", F.explode("keys").alias("entity"))
+    again = stored(named.groupBy("entity").agg(F.countDistinct("gist").alias("n")).where(F.col("n") >= CONTEXTS).select("entity"), "entities-again")
+    texts, some = BitFilter(named.join(again, "entity").select("text_key")), BitFilter(again)
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs: dict[tuple[int, str], list] = {}
+
+        def counted() -> pa.RecordBatch:
+            entity, term = zip(*pairs, strict=True) if pairs else ((), ())
+            n, gists = zip(*pairs.values(), strict=True) if pairs else ((), ())
+            return pa.RecordBatch.from_arrays([pa.array(entity, pa.int64()), pa.array(term, pa.string()), pa.array(n, pa.int64()),
+                                               pa.array(gists, pa.list_(pa.int64()))], names=["entity", "term", "n", "gists"])
+
+        for batch in batches:
+            for text in batch.filter(pa.array(texts.passes(batch.column(1).to_numpy()))).column(2).to_pylist():
+                keys = np.array(_entity_keys(text, entities(text)), np.int64)
+                terms = _terms(text)
+                gist = _gist(terms)
+                for entity in keys[some.passes(keys)].tolist():
+                    for term in terms:
+                        own = pairs.setdefault((entity, term), [0, []])
+                        own[0] += 1
+                        if len(own[1]) < CONTEXTS and all((x ^ gist).bit_count() > COPY_BITS for x in own[1]):
+                            own[1].append(gist)
+                    if len(pairs) > PAIRS_HELD:
+                        yield counted()
+                        pairs.clear()
+        yield counted()
+
+    pairs = _keyed(docs).mapInArrow(rows, "entity long, term string, n long, gists array<long>").groupBy("entity", "term").agg(
+        F.sum("n").alias("together"), F.flatten(F.collect_list("gists")).alias("gists"))
+    return pairs.where(F.size(_unlike(F.col("gists"))) >= CONTEXTS).select("entity", "term", "together")
+
+
 def disclosing_terms(docs: DataFrame, found: DataFrame) -> DataFrame:
     """``term``: the terms that reveal an entity, by all documents of the corpus."""
-    pairs = found.select(F.explode("beside").alias("b")).select("b.*").groupBy("entity", "term").agg(
-        F.countDistinct("around").alias("contexts"), F.sum(F.col("first").cast("long")).alias("together"))
-    pairs = stored(pairs.where(F.col("contexts") >= CONTEXTS), "entity-terms")
+    pairs = stored(_together(docs, found), "entity-terms")
     if pairs.isEmpty():
         return pairs.select("term")
     counts = stored(_documents_with(docs, pairs), "term-documents")
@@ -178,7 +227,7 @@ def find_terms(docs: DataFrame, terms: DataFrame) -> DataFrame:
             out = []
             for doc_id, key, text in zip(*(batch.column(i) for i in range(3)), strict=True):
                 places = [(m[0].lower(), m.start(), m.end()) for m in _TERM.finditer(text.as_py())]
-                kept = set(_marked({x[0] for x in places}, some))
+                kept = set(_marked(list({x[0] for x in places}), some))
                 out += [(doc_id.as_py(), key.as_py(), *x) for x in places if x[0] in kept]
             kinds = pa.int64(), pa.int64(), pa.string(), pa.int32(), pa.int32()
             columns = zip(*out, strict=True) if out else [[]] * 5
@@ -232,7 +281,7 @@ def redacted(text: str, terms: list[tuple[int, int, int]] = ()) -> str:
 
 def redact(docs: DataFrame) -> DataFrame:
     """``docs`` with all that is private replaced in ``text``; a null text stays null."""
-    terms = disclosing_terms(docs, stored(find_entities(docs).where(F.size("beside") > 0), "entities"))
+    terms = disclosing_terms(docs, stored(find_entities(docs).where(F.size("keys") > 0), "entities"))
     rows = docs
     places = F.lit(None).cast(_SPANS)
     if not terms.isEmpty():

@@ -102,6 +102,17 @@ def test_terms_that_reveal_an_entity_are_private_everywhere(spark, odd_docs, no_
     assert private_data.private_spans(no_docs).count() == 0
 
 
+def test_terms_far_from_the_entity_reveal_it_too(spark):
+    # Made-up letters: a name in the greeting, the address in a signature that is always the same.
+    letters = [f"Dear Quibbly, {prose(300 + i, 60)} Kind regards from all of us at the office {'and so on ' * 20} quib@mail.example.com" for i in range(5)]
+    # Near copies of one letter are no evidence for its words.
+    copies = [f"onlyhere {prose(400, 80)} edit{'abcdef'[i]} {prose(401, 20)} copy@mail.example.com" for i in range(6)]
+    others = [f"{prose(500 + i, 30)} Kind regards from all of us at the office and so on" for i in range(20)]
+    docs = spark.createDataFrame(rows([*letters, *copies, *others, "Quibbly was onlyhere"]), SCHEMA)
+    cleaned = {r.doc_id: r.text for r in private_data.redact(docs).collect()}
+    assert cleaned[31] == "[TERM] was onlyhere" and "Quibbly" not in cleaned[0] and "regards" in cleaned[0]
+
+
 def test_licences_are_found_and_inherited(spark):
     files = [
         ("a/LICENSE", "Some Project\nReleased under the MIT License.\n"), ("a/b/c/main.py", "print(1)"), ("a/b/x.py", None),
