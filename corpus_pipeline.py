@@ -37,8 +37,8 @@ def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack what is left into training sequences, and say where each piece stands."""
-    return packing.placements(packing.pack(docs, read_vocabulary(tokenizer_path()), with_ids=False))
+    """Pack what is left into training sequences: their token ids, and where each piece of a document stands."""
+    return packing.pack(docs, read_vocabulary(tokenizer_path()))
 
 
 STAGES = [

@@ -9,6 +9,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+import corpus_pipeline
 from comove.llm import id_files, mixing, packing
 from comove.llm.tokens import encoder
 
@@ -75,6 +76,13 @@ def test_sequences_hold_every_token_once(odd_docs, no_docs, vocabulary):
     assert packing.pack(no_docs, vocabulary).count() == 0
 
 
+def test_the_last_stage_returns_the_tokens(spark, odd_docs):
+    name, stage = corpus_pipeline.STAGES[-1]
+    found = stage(spark, odd_docs, "").collect()
+    assert name == "packed sequences" and found
+    assert all(len(r.ids) == 4 * r.n_tokens == 4 * sum(p.length for p in r.pieces) for r in found)
+
+
 @settings(deadline=None)
 @given(st.lists(st.integers(1, 50), max_size=80))
 def test_best_fit_fills_bins(lengths):
