@@ -39,7 +39,7 @@ def token_id_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of every document stands in the packed training sequences."""
-    return packing.placements(packing.pack(table(spark, folder), read_vocabulary(tokenizer_path()), with_ids=False))
+    return packing.placements(packing.pack(table(spark, folder), read_vocabulary(tokenizer_path())))
 
 
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from comove.llm.shared import stored
@@ -150,6 +150,15 @@ def pack(docs: DataFrame, vocabulary: str, end_id: int = 2, size: int = SEQUENCE
 
 
 def placements(sequences: DataFrame) -> DataFrame:
-    """One row for each piece: ``doc_id, piece, start, length, ids_crc32, sequence_id, offset``."""
-    found = sequences.select("sequence_id", F.explode("pieces").alias("p"))
+    """One row for each piece: ``doc_id, piece, start, length, ids_crc32, sequence_id, offset``.
+
+    Length and checksum are those of the tokens that the sequence holds there.
+    """
+
+    def read(p: Column) -> Column:
+        own = F.substring("ids", (4 * p["offset"] + 1).cast("int"), (4 * p["length"]).cast("int"))
+        return F.struct(p["doc_id"].alias("doc_id"), p["piece"].alias("piece"), p["start"].alias("start"), p["offset"].alias("offset"),
+                        (F.octet_length(own) / 4).cast("long").alias("length"), F.crc32(own).alias("ids_crc32"))
+
+    found = sequences.select("sequence_id", F.explode(F.transform("pieces", read)).alias("p"))
     return found.select("p.doc_id", "p.piece", "p.start", "p.length", "p.ids_crc32", "sequence_id", "p.offset")

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from comove.llm import id_files, mixing, packing
@@ -76,6 +77,14 @@ def test_sequences_hold_every_token_once(odd_docs, no_docs, vocabulary):
     assert packing.pack(no_docs, vocabulary).count() == 0
 
 
+def test_placements_are_read_from_the_tokens(spark, odd_docs, vocabulary):
+    packed = packing.pack(odd_docs, vocabulary, size=100)
+    given = {(r.sequence_id, p.offset): (p.length, p.ids_crc32) for r in packed.collect() for p in r.pieces}
+    assert {(r.sequence_id, r.offset): (r.length, r.ids_crc32) for r in packing.placements(packed).collect()} == given
+    spoilt = packing.placements(packed.withColumn("ids", F.lit(b"")))
+    assert {r.length for r in spoilt.collect()} == {0}
+
+
 def test_the_last_stage_returns_the_tokens(spark, odd_docs):
     name, stage = corpus_pipeline.STAGES[-1]
     found = stage(spark, odd_docs, "").collect()
