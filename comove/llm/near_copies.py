@@ -4,7 +4,7 @@
    are one node, whatever their number.
 2. A node's sketch is its ``SKETCH`` smallest hashes. Two sets that are alike
    enough share more than half of their sketches (at 0.8, all but one pair in
-   several thousand), so they also share one of the rarer half of either.
+   ten million), so they also share one of the rarer half of either.
    Only those values are put into inverted lists, and values of one node alone
    are left out; passages that many documents have in common hardly occur there.
 3. The first node of each list gives its name to a bundle, which the list's
@@ -30,11 +30,12 @@ from pyspark.sql import functions as F
 
 from comove.llm.shared import BitFilter, shuffle_partitions, stored
 
-SKETCH = 32
+#: With so many values, about one pair in ten million that is just alike enough is missed.
+SKETCH = 64
 #: Shingles in a block of a bundle, up to MOST_BLOCKS blocks; and the most that a block may have.
 BLOCK_SHINGLES, MOST_BLOCKS, LARGEST_BLOCK = 400_000, 32, 4_000_000
-#: How far below the wanted likeness an estimate may lie, about four times its standard deviation.
-MARGIN = 0.27
+#: How far below the wanted likeness an estimate may lie, about six times its standard deviation.
+MARGIN = 0.3
 
 _MIX = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
 

@@ -3,6 +3,7 @@
 import re
 from importlib import resources
 
+import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -46,6 +47,17 @@ def test_near_copies_equal_a_comparison_of_all_pairs(spark, odd_docs, no_docs):
     assert near_copies.near_copies(no_docs).count() == 0
 
 
+def test_sketches_miss_no_pair_that_is_just_alike_enough():
+    # The second set lies inside the first and has 80 of each 100 of its values.
+    r, missed = np.random.default_rng(5), 0
+    for _ in range(50_000):
+        whole = np.cumsum(r.integers(1, 1 << 40, 3 * near_copies.SKETCH, np.uint64), dtype=np.uint64)
+        part = whole[r.random(len(whole)) < 0.8]
+        pair = [x[: near_copies.SKETCH] for x in (whole, part)]
+        missed += not near_copies.promising(pair, 0.8 - near_copies.MARGIN).all()
+    assert missed == 0
+
+
 def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     a, b, c, d = (prose(900 + i, 60) for i in range(4))
     given_rows = [(1, a), (None, a + " end"), (None, "alone without an id"), (2, b), (2, a + " more"), (3, c), (3, c), (None, d), (None, d + " end"), (4, None), (4, None)]
