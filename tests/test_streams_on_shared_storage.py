@@ -54,8 +54,8 @@ def test_a_stopped_batch_leaves_the_state_before_it(spark, tables, monkeypatch):
 
 def test_replaced_price_files_are_read_again(spark, scratch_dir):
     place = f"{scratch_dir}/price_bars.parquet"
-    shutil.copy(f"{data_dir('sf0.001')}/price_bars.parquet", place)
+    shutil.copyfile(f"{data_dir('sf0.001')}/price_bars.parquet", place)
     few = jobs.feature_vectors(spark, scratch_dir).count()
-    shutil.copy(f"{data_dir('sf0.01')}/price_bars.parquet", place)
+    shutil.copyfile(f"{data_dir('sf0.01')}/price_bars.parquet", place)
     spark.catalog.refreshByPath(place)
     assert jobs.feature_vectors(spark, scratch_dir).count() > few
