@@ -23,12 +23,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from comove.llm.shared import BitFilter, shuffle_partitions, stored
+from comove.llm.shared import BitFilter, columns, parts, shuffle_partitions, stored
 
 #: With so many values, about one pair in ten million that is just alike enough is missed.
 SKETCH = 64
@@ -86,8 +85,8 @@ def sketches(docs: DataFrame, words: int) -> DataFrame:
 
         number = TaskContext.get().partitionId() << 33
         for batch in batches:
-            for part in _parts(batch):
-                sets = shingle_sets(part.column(1).to_pylist(), words)
+            for part, texts in parts(batch, batch.column(1)):
+                sets = shingle_sets(texts.to_pylist(), words)
                 low = [x[:SKETCH].view(np.int64) for x in sets]
                 ends = np.cumsum([0, *map(len, low)]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays([
@@ -105,16 +104,6 @@ def _text_key() -> Column:
     return F.xxhash64(F.col("text").cast("string"))
 
 
-def _parts(batch: pa.RecordBatch, chars: int = 8_000_000) -> Iterator[pa.RecordBatch]:
-    """Slices of a batch with about so much text, or one longer text."""
-    sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy().astype(np.int64))
-    at = 0
-    while at < batch.num_rows:
-        end = max(at + 1, int(np.searchsorted(sizes, (sizes[at - 1] if at else 0) + chars, "right")))
-        yield batch.slice(at, end - at)
-        at = end
-
-
 def _contents(sets: list[np.ndarray]) -> pa.Array:
     return pa.array([xxhash.xxh3_128_digest(x.tobytes()) if len(x) else None for x in sets], pa.binary())
 
@@ -189,8 +178,9 @@ def _whole_sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in _parts(batch.filter(pa.array(some.passes(batch.column(2).to_numpy())))):
-                sets = shingle_sets(part.column(1).to_pylist(), words)
+            wanted = batch.filter(pa.array(some.passes(batch.column(2).to_numpy())))
+            for part, texts in parts(wanted, wanted.column(1)):
+                sets = shingle_sets(texts.to_pylist(), words)
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), _contents(sets), pa.array([x.tobytes() for x in sets], pa.binary())], names=["_id", "content", "shingles"])
 
@@ -321,17 +311,16 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
 
 
 def keep_one(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """One document of each group of near copies, and all without any, with the columns they came with."""
+    """One document of each group of near copies, and all without any, with the columns they came with, whatever these are called."""
     # A document is its id and its text, since ids may be null or repeat.
-    gone = _verdicts(docs, words, percent).groupBy("doc_id", "text_key").agg(F.bool_or("kept").alias("_once"), F.bool_and("kept").alias("all"))
-    gone = stored(gone.where("not all").select(F.col("doc_id").alias("_gone"), F.col("text_key").alias("_key"), "_once"), "near-copies")
-    same = F.col("doc_id").cast("long").eqNullSafe(F.col("_gone")) & (_text_key() == F.col("_key"))
-    others = docs.join(gone, same, "left_anti")
-    repeated = gone.where("_once")
+    gone = _verdicts(docs, words, percent).groupBy("doc_id", "text_key").agg(F.bool_or("kept").alias("once"), F.bool_and("kept").alias("all"))
+    gone = stored(gone.where("not all").select(F.col("doc_id").alias("gone"), F.col("text_key").alias("key"), "once"), "near-copies")
+    rows = docs.select(F.struct(*columns(docs)).alias("row"), F.col("doc_id").cast("long").alias("own"), _text_key().alias("own_key"))
+    same = F.col("own").eqNullSafe(F.col("gone")) & (F.col("own_key") == F.col("key"))
+    others = rows.join(gone, same, "left_anti").select("row")
+    repeated = gone.where("once")
     if repeated.isEmpty():
-        return others
+        return others.select("row.*")
     # Rows with equal id and text may differ in other columns; the first in the order of all columns stays.
-    row = F.struct(*(F.col(f"`{c}`") for c in docs.columns))
-    rows = docs.join(repeated, same).select("_gone", "_key", row.alias("row"))
-    first = rows.groupBy("_gone", "_key").agg(F.min_by("row", F.to_json("row")).alias("row"))
-    return others.unionAll(first.select("row.*"))
+    first = rows.join(repeated, same).groupBy("gone", "key").agg(F.min_by("row", F.to_json("row")).alias("row"))
+    return others.unionAll(first.select("row")).select("row.*")

@@ -19,8 +19,9 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-from comove.llm.shared import BitFilter, stored
+from comove.llm.shared import BitFilter, columns, stored
 
 #: In the order in which spans that start together are listed.
 KINDS = ("email", "ip", "card", "phone", "term")
@@ -265,7 +266,8 @@ def private_spans(docs: DataFrame) -> DataFrame:
     if not terms.isEmpty():
         found = _with_terms(found, stored(find_terms(docs, terms), "term-places"))
         every = F.array_sort(F.concat("found", F.coalesce("terms", F.array().cast(_SPANS))))
-    count = [F.size(F.filter("found", lambda x, i=i: x["kind"] == i)).cast("long").alias(f"n_{kind}") for i, kind in enumerate(KINDS[:4])]
+    # F.filter passes an element's position to a function of two parameters, so these have one.
+    count = [F.size(F.filter("found", lambda x: x["kind"] == i)).cast("long").alias(f"n_{kind}") for i, kind in enumerate(KINDS[:4])]
     return found.select("doc_id", *count, F.sha2(_listed(F.col("found")), 256).alias("base_sha256"), _listed(every).alias("spans"))
 
 
@@ -279,19 +281,24 @@ def redacted(text: str, terms: list[tuple[int, int, int]] = ()) -> str:
     return "".join([*out, text[at:]])
 
 
-def redact(docs: DataFrame) -> DataFrame:
-    """``docs`` with all that is private replaced in ``text``; a null text stays null."""
-    terms = disclosing_terms(docs, stored(find_entities(docs).where(F.size("keys") > 0), "entities"))
-    rows = docs
-    places = F.lit(None).cast(_SPANS)
-    if not terms.isEmpty():
-        named = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), F.col("doc_id").cast("long").alias("doc_id"),
-                            F.xxhash64(F.coalesce(F.col("text"), F.lit(""))).alias("text_key"))
-        rows = _with_terms(named, stored(find_terms(docs, terms), "term-places")).select("row.*", F.col("terms").alias("_terms"))
-        places = F.col("_terms")
+@F.arrow_udf(StringType())
+def _clean(texts: pa.Array, terms: pa.Array) -> pa.Array:
+    pairs = zip(texts, terms, strict=True)
+    return pa.array([None if x.as_py() is None else redacted(x.as_py(), [tuple(t.values()) for t in own.as_py() or ()]) for x, own in pairs], pa.string())
 
-    @F.udf("string", useArrow=True)
-    def clean(text, own):
-        return None if text is None else redacted(text, [tuple(x) for x in own or ()])
 
-    return rows.withColumn("text", clean("text", places)).select(*docs.columns)
+def redact(docs: DataFrame) -> DataFrame:
+    """``docs`` with all that is private replaced in ``text``.
+
+    A null text stays null, and an empty one empty. Rows that repeat get the same
+    text. All other columns stay as they are, whatever they are called.
+    """
+    terms = disclosing_terms(docs, stored(find_entities(docs).where(F.size("keys") > 0), "entities"))
+    text = F.col("row.text")
+    rows = docs.select(F.struct(*columns(docs)).alias("row"), F.col("doc_id").cast("long").alias("doc_id"),
+                       F.xxhash64(F.coalesce(F.col("text"), F.lit(""))).alias("text_key"))
+    if terms.isEmpty():
+        rows = rows.withColumn("terms", F.lit(None).cast(_SPANS))
+    else:
+        rows = _with_terms(rows, stored(find_terms(docs, terms), "term-places"))
+    return rows.select(F.col("row").withField("text", _clean(text, "terms")).alias("row")).select("row.*")

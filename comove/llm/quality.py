@@ -9,7 +9,7 @@ ledger and never the texts again.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,6 +17,9 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
+
+from comove.llm.shared import columns, parts
 
 WINDOW = 8
 _SYMBOLS = re.compile(r"[#*$%&|<>]+")
@@ -87,52 +90,49 @@ def _repeated(batch: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
 
 def measure(texts: list[str | None]) -> dict[str, list[int]]:
     """The measures of whole texts; a null text has no words."""
-    out: dict[str, list[int]] = {k: [] for k in MEASURES}
-    at = 0
-    while at < len(texts):
-        batch, size = [], 0
-        while at < len(texts) and (not batch or size < 8_000_000):
-            batch.append(texts[at] or "")
-            size += len(batch[-1])
-            at += 1
-        words = [x.encode().split() for x in batch]
-        repeats, echoes = _repeated(words)
-        out["n_repeat_words"] += repeats.tolist()
-        out["n_echoes"] += echoes.tolist()
-        for text, own in zip(batch, words, strict=True):
-            lines = [x for x in text.split("\n") if x.strip(_SPACES)]
-            out["n_words"].append(len(own))
-            out["word_chars"].append(len(text) - sum(text.count(c) for c in _SPACES))
-            out["n_symbols"].append(sum(map(len, _SYMBOLS.findall(text))))
-            out["n_lines"].append(len(lines))
-            out["n_dup_lines"].append(len(lines) - len(set(lines)))
-            out["n_capitals"].append(sum(map(len, _CAPITALS.findall(text))))
-            out["n_exclaims"].append(text.count("!"))
+    given = [x or "" for x in texts]
+    words = [x.encode().split() for x in given]
+    repeats, echoes = _repeated(words)
+    out: dict[str, list[int]] = {k: [] for k in MEASURES} | {"n_repeat_words": repeats.tolist(), "n_echoes": echoes.tolist()}
+    for text, own in zip(given, words, strict=True):
+        lines = [x for x in text.split("\n") if x.strip(_SPACES)]
+        out["n_words"].append(len(own))
+        out["word_chars"].append(len(text) - sum(text.count(c) for c in _SPACES))
+        out["n_symbols"].append(sum(map(len, _SYMBOLS.findall(text))))
+        out["n_lines"].append(len(lines))
+        out["n_dup_lines"].append(len(lines) - len(set(lines)))
+        out["n_capitals"].append(sum(map(len, _CAPITALS.findall(text))))
+        out["n_exclaims"].append(text.count("!"))
     return out
 
 
-def ledger(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``docs`` without its text, with the measures and ``failed``, the bits of the rules that fail.
-
-    A null or empty text has only zeros and fails the first rule. Rows are
-    independent, so repeated rows and ids give repeated entries. Columns of
-    ``docs`` that are called like a measure are replaced.
-    """
-    keep = [c for c in docs.columns if c not in (text, "failed", *MEASURES)]
-    given = docs.select(*keep, F.col(text).cast("string").alias(text))
-    schema = given.select(*keep, *(F.lit(0).cast("long").alias(m) for m in MEASURES)).schema
+def _entries(given: DataFrame, text_of: Callable[[pa.RecordBatch], pa.Array]) -> DataFrame:
+    """The column ``row`` of ``given``, with the measures of the texts and ``failed``."""
+    fields = [given.schema["row"], *(StructField(m, LongType()) for m in MEASURES)]
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = measure(batch.column(len(keep)).to_pylist())
-            columns = [batch.column(i) for i in range(len(keep))] + [pa.array(found[m], pa.int64()) for m in MEASURES]
-            yield pa.RecordBatch.from_arrays(columns, names=[*keep, *MEASURES])
+            for part, texts in parts(batch, text_of(batch)):
+                found = measure(texts.to_pylist())
+                yield pa.RecordBatch.from_arrays([part.column(0), *(pa.array(found[m], pa.int64()) for m in MEASURES)], names=["row", *MEASURES])
 
     bits = [F.when(F.expr(rule), F.lit(1 << i)).otherwise(F.lit(0)) for i, (_, rule) in enumerate(RULES)]
     failed = bits[0]
     for bit in bits[1:]:
         failed = failed.bitwiseOR(bit)
-    return given.mapInArrow(rows, schema).withColumn("failed", failed.cast("long"))
+    return given.mapInArrow(rows, StructType(fields)).withColumn("failed", failed.cast("long"))
+
+
+def ledger(docs: DataFrame, text: str = "text") -> DataFrame:
+    """``docs`` without its text, with the measures and ``failed``, the bits of the rules that fail.
+
+    A null or empty text has only zeros and fails the first rule. Rows are
+    independent, so repeated rows and ids give repeated entries. Columns of
+    ``docs`` that are called like a measure are replaced; others may have any name.
+    """
+    row = F.struct(*columns(docs, text, "failed", *MEASURES)).alias("row")
+    entries = _entries(docs.select(row, F.col(text).cast("string").alias("text")), lambda batch: batch.column(1))
+    return entries.select("row.*", *MEASURES, "failed")
 
 
 def passes(policy: Policy) -> Column:
@@ -165,10 +165,12 @@ def verdicts(docs: DataFrame, policy: Policy = STRICT) -> DataFrame:
 
 
 def keep_good(docs: DataFrame, policy: Policy = STRICT) -> DataFrame:
-    """The documents that pass, with the columns they came with.
+    """The documents that pass, with the columns they came with, whatever these are called.
 
-    Measures are taken beside the text, in one pass and without a join.
+    Null, empty and blank texts have too few words and go. Repeated rows are
+    judged alike, so all or none of them stay. No documents give none. Measures
+    are taken beside the text, in one pass and without a join.
     """
-    kept = docs.columns
-    inner = docs.select(F.struct(*(F.col(f"`{c}`") for c in kept)).alias("row"), F.col("text").alias("_text"))
-    return ledger(inner, "_text").where(passes(BASE) & passes(policy)).select("row.*")
+    at = docs.columns.index("text")
+    rows = docs.select(F.struct(*columns(docs)).alias("row"))
+    return _entries(rows, lambda batch: batch.column(0).field(at)).where(passes(BASE) & passes(policy)).select("row.*")

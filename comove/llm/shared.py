@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +35,24 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def parts(batch: pa.RecordBatch, texts: pa.Array, size: int = 1 << 20) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
+    """Slices of a batch and of its texts with about ``size`` bytes of text each, or one longer text.
+
+    What a task makes of a slice is many times larger than the text, so slices bound its memory.
+    """
+    sizes = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    at = 0
+    while at < len(texts):
+        end = max(at + 1, int(np.searchsorted(sizes, (sizes[at - 1] if at else 0) + size, "right")))
+        yield batch.slice(at, end - at), texts.slice(at, end - at)
+        at = end
+
+
+def columns(df: DataFrame, *without: str) -> list[Column]:
+    """The columns of ``df``, whatever they are called, but for some."""
+    return [F.col(f"`{c.replace('`', '``')}`") for c in df.columns if c not in without]
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
