@@ -8,7 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from comove.llm import dialogues, fingerprints, id_files, languages, mixing, near_copies, packing, private_data, quality
+from comove.llm import (
+    dialogues, fingerprints, id_files, languages, leaks, mixing, near_copies, packing, phrases, private_data, quality, search,
+)
 from comove.llm.tokens import read_vocabulary, tokenizer_path
 
 
@@ -60,3 +62,18 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def dialogue_perspectives(spark: SparkSession, folder: str) -> DataFrame:
     """Every conversation from the perspective of each of its speakers; reads ``conversations.parquet``."""
     return dialogues.perspectives(table(spark, folder, "conversations"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """What every document leaks of a benchmark; reads ``benchmark.parquet`` too."""
+    return leaks.leak_report(table(spark, folder), table(spark, folder, "benchmark"))
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of every language whose words belong together."""
+    return phrases.collocations(table(spark, folder))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that match each item of a benchmark best; reads ``benchmark.parquet`` too."""
+    return search.search(table(spark, folder), table(spark, folder, "benchmark"))

@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from comove.llm.shared import BitFilter, columns, parts, shuffle_partitions, stored
+from comove.llm.words import scatter
 
 #: With so many values, about one pair in ten million that is just alike enough is missed.
 SKETCH = 64
@@ -36,16 +37,6 @@ BLOCK_SHINGLES, MOST_BLOCKS, LARGEST_BLOCK = 400_000, 32, 4_000_000
 #: How far below the wanted likeness an estimate may lie, about six times its standard deviation.
 MARGIN = 0.3
 
-_MIX = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
-
-
-def _scatter(x: np.ndarray) -> np.ndarray:
-    """Spread 64-bit numbers evenly over all 64-bit numbers, each to its own."""
-    for shift, factor in zip((30, 27), _MIX, strict=True):
-        x = (x ^ (x >> np.uint64(shift))) * np.uint64(factor)
-    return x ^ (x >> np.uint64(31))
-
-
 def shingle_sets(texts: list[str | None], words: int) -> list[np.ndarray]:
     """The hashes of each text's distinct shingles of so many words, in ascending order.
 
@@ -58,7 +49,7 @@ def shingle_sets(texts: list[str | None], words: int) -> list[np.ndarray]:
     own = known[coded.indices.to_numpy()] if len(known) else known
     found = np.zeros(max(0, len(own) - words + 1), np.uint64)
     for i in range(words):
-        found = _scatter(found + own[i : i + len(found)])
+        found = scatter(found + own[i : i + len(found)])
     out, at = [], 0
     for n in sizes.tolist():
         if n >= words:
@@ -66,7 +57,7 @@ def shingle_sets(texts: list[str | None], words: int) -> list[np.ndarray]:
         elif n:
             whole = np.uint64([n])
             for i in range(n):
-                whole = _scatter(whole + own[at + i : at + i + 1])
+                whole = scatter(whole + own[at + i : at + i + 1])
             out.append(whole)
         else:
             out.append(np.zeros(0, np.uint64))
