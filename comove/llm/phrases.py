@@ -31,7 +31,7 @@ _MARKS = b".,;:!?\n\v\f\r"
 _IN_WORDS, _BREAKS = words.word_bytes(b" \t" + _MARKS), ~words.word_bytes(_MARKS)
 #: Words along a tile's side, and the pairs that make a tile dense.
 _TILE, _DENSE = 1024, 1 << 16
-_TEXT_BYTES = 4 << 20
+_TEXT_BYTES = 2 << 20
 
 
 def _by_frequency(n: np.ndarray) -> np.ndarray:
@@ -93,10 +93,11 @@ def _hashes(lang: str, spelled: list[str]) -> np.ndarray:
     return words.scatter(own + np.uint64(xxhash.xxh3_64_intdigest(lang)))
 
 
-def count_phrases(lang: str, spelled: pa.Array, ids: np.ndarray, frequent: list[BitFilter]) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """Phrases with one word more than the longest that ``frequent`` knows: their words, hash and number.
+def phrases_of(lang: str, spelled: pa.Array, ids: np.ndarray, frequent: list[BitFilter], named: bool) -> Iterator[tuple[np.ndarray, np.ndarray, pa.Array | None]]:
+    """For phrases of two words, three and so on: the hashes of those that pass, how often each occurs, and, if ``named``, their words.
 
-    Only phrases whose parts all pass the filters, one for each length, are counted.
+    ``frequent`` has a filter for each length. All phrases whose parts pass are
+    counted up to one word more than there are filters for.
     """
     single, space = _hashes(lang, spelled.to_pylist()), pa.scalar(" ", pa.large_string())
     known = np.append(frequent[0].passes(single), False)
@@ -110,10 +111,13 @@ def count_phrases(lang: str, spelled: pa.Array, ids: np.ndarray, frequent: list[
         a, b, times = count_pairs(left[at], right[at], len(spelled))
         found = words.scatter(hashes[a] + single[b])
         if level > len(frequent):
-            return pc.binary_join_element_wise(names.take(pa.array(a)), spelled.take(pa.array(b)), space), found, times
+            yield found, times, None
+            return
         kept = np.flatnonzero(frequent[level - 1].passes(found))
         kept = kept[_by_frequency(times[kept])]
-        names = pc.binary_join_element_wise(names.take(pa.array(a[kept])), spelled.take(pa.array(b[kept])), space)
+        if named:
+            names = pc.binary_join_element_wise(names.take(pa.array(a[kept])), spelled.take(pa.array(b[kept])), space)
+        yield found[kept], times[kept], names if named else None
         hashes, keys = found[kept], a[kept] * len(spelled) + b[kept]
         order = np.argsort(keys)
         own = left[at] * len(spelled) + right[at]
@@ -124,18 +128,33 @@ def count_phrases(lang: str, spelled: pa.Array, ids: np.ndarray, frequent: list[
             unit[at[has]] = order[place[has]]
 
 
+def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Array, np.ndarray]]:
+    for batch in batches:
+        for lang, spelled, ids in zip(*(batch.column(i) for i in range(3)), strict=True):
+            yield lang.as_py(), spelled.values.cast(pa.large_string()), np.frombuffer(ids.as_py(), np.int32)
+
+
 def _longer(sequences: DataFrame, frequent: list[BitFilter]) -> DataFrame:
-    """``lang, phrase, hash, n`` of the phrases with one word more than ``frequent`` has filters."""
+    """``hash, n`` of the phrases with one word more than ``frequent`` has filters."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for lang, spelled, ids in zip(*(batch.column(i) for i in range(3)), strict=True):
-                own = spelled.values.cast(pa.large_string())
-                phrases, hashes, n = count_phrases(lang.as_py(), own, np.frombuffer(ids.as_py(), np.int32), frequent)
-                yield pa.RecordBatch.from_arrays([pa.array([lang.as_py()] * len(n), pa.string()), phrases.cast(pa.string()), pa.array(hashes.view(np.int64)),
-                                                  pa.array(n, pa.int64())], names=["lang", "phrase", "hash", "n"])
+        for own in _texts(batches):
+            *_, (hashes, n, _) = phrases_of(*own, frequent, False)
+            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(n, pa.int64())], names=["hash", "n"])
+
+    return sequences.mapInArrow(rows, "hash long, n long")
+
 
-    return sequences.select("lang", "words", "ids").mapInArrow(rows, "lang string, phrase string, hash long, n long")
+def _named(sequences: DataFrame, frequent: list[BitFilter]) -> DataFrame:
+    """``lang, phrase, size, n`` of the phrases that pass."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for own in _texts(batches):
+            for size, (_, n, names) in zip(range(2, len(frequent) + 1), phrases_of(*own, frequent, True)):
+                yield pa.RecordBatch.from_arrays([pa.array([own[0]] * len(n), pa.string()), names.cast(pa.string()), pa.array(np.full(len(n), size, np.int32)),
+                                                  pa.array(n, pa.int64())], names=["lang", "phrase", "size", "n"])
+
+    return sequences.mapInArrow(rows, "lang string, phrase string, size int, n long")
 
 
 def _word_filter(frequent: DataFrame) -> BitFilter:
@@ -149,21 +168,24 @@ def _word_filter(frequent: DataFrame) -> BitFilter:
 
 
 def frequent_phrases(docs: DataFrame, least: int = LEAST, longest: int = LONGEST) -> tuple[DataFrame, DataFrame]:
-    """``lang, phrase, size, f`` of all phrases, single words too, that occur at least so often, and ``lang, n``, all words of a language."""
+    """``lang, phrase, size, f`` of all phrases, single words too, that occur at least so often, and ``lang, n``, all words of a language.
+
+    Longer and longer phrases are counted by their hashes, which only tells what
+    can't be frequent. The rest is counted by its words.
+    """
     sequences = stored(_sequences(docs), "word-sequences")
     single = sequences.select("lang", F.explode(F.arrays_zip("words", "counts")).alias("x")).groupBy("lang", F.col("x.words").alias("phrase")).agg(F.sum("x.counts").alias("f"))
     single = stored(single, "word-counts")
     n_words = single.groupBy("lang").agg(F.sum("f").alias("n"))
-    found = single.where(F.col("f") >= least).withColumn("size", F.lit(1))
-    filters = [_word_filter(found)]
-    for size in range(2, longest + 1):
-        counted = _longer(sequences, filters).groupBy("lang", "phrase").agg(F.sum("n").alias("f"), F.first("hash").alias("hash")).where(F.col("f") >= least)
-        counted = stored(counted, "frequent-phrases")
-        if counted.isEmpty():
+    found = single.where(F.col("f") >= least)
+    texts, filters = sequences.select("lang", "words", "ids"), [_word_filter(found)]
+    while len(filters) < longest:
+        hashes = stored(_longer(texts, filters).groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= least).select("hash"), "frequent-hashes")
+        if hashes.isEmpty():
             break
-        filters.append(BitFilter(counted.select("hash")))
-        found = found.unionByName(counted.drop("hash").withColumn("size", F.lit(size)))
-    return found, n_words
+        filters.append(BitFilter(hashes))
+    longer = _named(texts, filters).groupBy("lang", "phrase", "size").agg(F.sum("n").alias("f")).where(F.col("f") >= least)
+    return found.withColumn("size", F.lit(1)).unionByName(stored(longer, "frequent-phrases")), n_words
 
 
 def collocations(docs: DataFrame, least: int = LEAST, longest: int = LONGEST, top_n: int = TOP_N) -> DataFrame:
