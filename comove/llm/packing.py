@@ -24,6 +24,8 @@ SEQUENCE_TOKENS = 1024
 NEARLY_FULL = 4
 #: Sequences that one task of a later round packs, on average.
 ITEMS_PER_TASK = 20_000
+#: Pieces that a task packs at once, whatever the size of its partition, and sequences that it sends at once.
+HELD_PIECES, _ROWS = 4096, 1000
 
 _PIECE = "doc_id: bigint, piece: int, start: bigint, length: bigint, ids_crc32: bigint, offset: bigint"
 _SEQUENCE = f"sequence_id bigint, n_tokens int, pieces array<struct<{_PIECE}>>, ids binary"
@@ -73,8 +75,8 @@ def _task(number: int) -> int:
 
 def _sequences(first: int, filled: list[tuple[int, list[dict], bytes | None]]) -> Iterator[pa.RecordBatch]:
     kinds = pa.struct([(f, pa.int32() if f == "piece" else pa.int64()) for f in _FIELDS])
-    for at in range(0, len(filled), 5_000):
-        n_tokens, pieces, ids = zip(*filled[at : at + 5_000], strict=True)
+    for at in range(0, len(filled), _ROWS):
+        n_tokens, pieces, ids = zip(*filled[at : at + _ROWS], strict=True)
         yield pa.RecordBatch.from_arrays([
             pa.array(range(first + at, first + at + len(ids)), pa.int64()), pa.array(n_tokens, pa.int32()),
             pa.array(pieces, pa.list_(kinds)), pa.array(ids, pa.binary()),
@@ -90,6 +92,11 @@ def _join(items: list[tuple[int, list[dict], bytes | None]]) -> tuple[int, list[
     return n, pieces, None if items[0][2] is None else b"".join([x[2] for x in items])
 
 
+def _packed(items: list[tuple[int, list[dict], bytes | None]], size: int) -> list[tuple[int, list[dict], bytes | None]]:
+    lengths = np.array([x[0] for x in items], np.int64)
+    return [_join([items[i] for i in own]) for own in best_fit(lengths, size)]
+
+
 def pack(docs: DataFrame, vocabulary: str, end_id: int = 2, size: int = SEQUENCE_TOKENS, with_ids: bool = True) -> DataFrame:
     """Pack all documents into sequences of at most ``size`` tokens.
 
@@ -111,19 +118,19 @@ def pack(docs: DataFrame, vocabulary: str, end_id: int = 2, size: int = SEQUENCE
                     values = doc_id, piece, start, length, zlib.crc32(own), 0
                     item = length, [dict(zip(_FIELDS, values, strict=True))], own if with_ids else None
                     (done if length == size else items).append(item)
-                if len(done) >= 5_000:
+                if len(items) >= HELD_PIECES:
+                    done, items = done + _packed(items, size), []
+                if len(done) >= _ROWS:
                     yield from _sequences(first, done)
                     first, done = first + len(done), []
-        lengths = np.array([x[0] for x in items], np.int64)
-        yield from _sequences(first, done + [_join([items[i] for i in own]) for own in best_fit(lengths, size)])
+        yield from _sequences(first, done + _packed(items, size))
 
     def merge(number: int):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             items = []
             for batch in batches:
                 items += zip(*(batch.column(i).to_pylist() for i in (1, 2, 3)), strict=True)
-            lengths = np.array([x[0] for x in items], np.int64)
-            yield from _sequences(_task(number), [_join([items[i] for i in own]) for own in best_fit(lengths, size)])
+            yield from _sequences(_task(number), _packed(items, size))
 
         return run
 

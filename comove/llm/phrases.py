@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from comove.llm import words
-from comove.llm.shared import BitFilter, parts, stored
+from comove.llm.shared import BitFilter, parts, shuffle_partitions, stored
 
 LONGEST, LEAST, TOP_N = 5, 100, 2000
 _MARKS = b".,;:!?\n\v\f\r"
@@ -32,6 +32,8 @@ _IN_WORDS, _BREAKS = words.word_bytes(b" \t" + _MARKS), ~words.word_bytes(_MARKS
 #: Words along a tile's side, and the pairs that make a tile dense.
 _TILE, _DENSE = 1024, 1 << 16
 _TEXT_BYTES = 2 << 20
+#: Counts that a task adds up at once, and the most that it gets of each length of phrase.
+_COUNTS_HELD, _COUNTS_PER_TASK = 1 << 20, 1 << 22
 
 
 def _by_frequency(n: np.ndarray) -> np.ndarray:
@@ -134,15 +136,57 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Array, n
             yield lang.as_py(), spelled.values.cast(pa.large_string()), np.frombuffer(ids.as_py(), np.int32)
 
 
-def _longer(sequences: DataFrame, frequent: list[BitFilter]) -> DataFrame:
-    """``hash, n`` of the phrases with one word more than ``frequent`` has filters."""
+def summed(hashes: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct hashes in ascending order, with the sums of their numbers."""
+    order = np.argsort(hashes)
+    hashes, first = hashes[order], np.zeros(len(hashes), bool)
+    first[:1], first[1:] = True, hashes[1:] != hashes[:-1]
+    starts = np.flatnonzero(first)
+    return hashes[starts], np.add.reduceat(n[order], starts) if len(starts) else n[:0]
+
+
+def _frequent_hashes(texts: DataFrame, frequent: list[BitFilter], least: int, n_words: int) -> DataFrame:
+    """``hash`` of all phrases with one word more than ``frequent`` has filters that occur at least so often.
+
+    Tasks add up what they count and deal it out by ranges of hashes, a row for
+    each range. There are as many ranges as keep what a task gets small.
+    """
+    tasks = max(shuffle_partitions(texts.sparkSession), n_words // _COUNTS_PER_TASK + 1)
+    bits = (4 * tasks).bit_length()
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[tuple[np.ndarray, np.ndarray]] = []
+
+        def dealt() -> pa.RecordBatch:
+            hashes, n = summed(*map(np.concatenate, zip(*held, strict=True)))
+            part = hashes >> np.uint64(64 - bits)
+            starts = np.flatnonzero(np.diff(part, prepend=part[:1] + np.uint64(1)))
+            rows = [(int(part[i]), hashes[i:j].tobytes(), n[i:j].tobytes()) for i, j in zip(starts, [*starts[1:], len(part)])]
+            columns = zip(*rows, strict=True) if rows else [[]] * 3
+            return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, (pa.int64(), pa.binary(), pa.binary()), strict=True)],
+                                              names=["part", "hashes", "counts"])
 
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for own in _texts(batches):
             *_, (hashes, n, _) = phrases_of(*own, frequent, False)
-            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(n, pa.int64())], names=["hash", "n"])
+            held.append((hashes, n.astype(np.int64)))
+            if sum(len(x[0]) for x in held) > _COUNTS_HELD:
+                yield dealt()
+                held.clear()
+        if held:
+            yield dealt()
+
+    def enough(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, waiting = (np.zeros(0, np.uint64), np.zeros(0, np.int64)), []
+        for batch in batches:
+            for hashes, n in zip(batch.column(1), batch.column(2), strict=True):
+                waiting.append((np.frombuffer(hashes.as_py(), np.uint64), np.frombuffer(n.as_py(), np.int64)))
+                if sum(len(x[0]) for x in waiting) > _COUNTS_HELD:
+                    held, waiting = summed(*map(np.concatenate, zip(held, *waiting, strict=True))), []
+        hashes, n = summed(*map(np.concatenate, zip(held, *waiting, strict=True)))
+        yield pa.RecordBatch.from_arrays([pa.array(hashes[n >= least].view(np.int64))], names=["hash"])
 
-    return sequences.mapInArrow(rows, "hash long, n long")
+    parts = texts.mapInArrow(counted, "part long, hashes binary, counts binary").repartition(tasks, "part")
+    return parts.mapInArrow(enough, "hash long")
 
 
 def _named(sequences: DataFrame, frequent: list[BitFilter]) -> DataFrame:
@@ -179,8 +223,9 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST, longest: int = LONGEST
     n_words = single.groupBy("lang").agg(F.sum("f").alias("n"))
     found = single.where(F.col("f") >= least)
     texts, filters = sequences.select("lang", "words", "ids"), [_word_filter(found)]
+    total = single.agg(F.coalesce(F.sum("f"), F.lit(0))).first()[0]
     while len(filters) < longest:
-        hashes = stored(_longer(texts, filters).groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= least).select("hash"), "frequent-hashes")
+        hashes = stored(_frequent_hashes(texts, filters, least, total), "frequent-hashes")
         if hashes.isEmpty():
             break
         filters.append(BitFilter(hashes))

@@ -18,7 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Code points handled at once, which bounds a task's memory; one longer text is handled alone.
-BATCH_CHARS = 24_000_000
+BATCH_CHARS = 12_000_000
 #: Ids put in place at once.
 _SLICE_WORDS = 250_000
 #: Distinct words joined into one string for the tokenizer.
