@@ -14,11 +14,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from comove.operators import cleaning, clustering, feed, features, profile, recommend, returns, similarity, valuation
+from comove.operators import backtest, cleaning, clustering, feed, features, overlap, profile, recommend, returns, similarity, valuation
+from comove.plans import cluster_model, saved_index
 from comove.plans import model as model_plan
 from comove.plans.index import build_similarity_index as index_from_returns
 from comove.plans.prepare import prepare_returns as run_prepare
-from comove.plans.storage import durable, output_root, version
+from comove.plans.storage import durable, output_root, short_name, version
 from comove.sources.bars import read_bar_table, read_bar_table_with_path, read_feed
 from comove.streaming.feed import FeedStore, RecommendationStore
 from comove.streaming.feed import stream_bar_ingest as stream_ingest
@@ -308,6 +309,39 @@ def portfolio_valuation(spark, tables):
     return valuation.portfolio_valuation(holdings(spark, tables), bars(spark, tables))
 
 
+def portfolio_overlap(spark, tables, min_overlap: float = overlap.MIN_OVERLAP):
+    """Portfolios that hold largely the same series."""
+    return overlap.portfolio_overlap(resolved_holdings(spark, tables), min_overlap)
+
+
+def recommendation_backtest(spark, tables, split_date: str = "2021-01-01"):
+    """Recommend from the bars before a date, and correlate the returns from it on."""
+    every = bars(spark, tables)
+    sig = index_from_returns(returns.log_returns(every.where(F.col("date") < split_date))).signatures
+    resolved = durable(recommend.resolved_holdings(holdings(spark, tables), sig))
+    recs = durable(recommend.recommend_portfolios(holdings(spark, tables), sig, resolved=resolved))
+    later = durable(returns.log_returns(every).where(F.col("date") >= split_date).select("ticker", "source", "date", "log_return"))
+    found = backtest.correlations(later, resolved.select("ticker", "source").distinct(), sig.where("source = 'ETF'"))
+    return backtest.compare_recommended(resolved, recs, found)
+
+
+def most_held_lists(spark, tables, signatures) -> dict[str, list[str]]:
+    """Three sample lists of symbols, from those that most portfolios hold."""
+    held = recommend.resolved_holdings(holdings(spark, tables), signatures).select("portfolio_id", "ticker").distinct()
+    first = [r.ticker for r in held.groupBy("ticker").count().orderBy(F.desc("count"), "ticker").limit(9).collect()]
+    return {"a": first[:3], "b": first[3:7], "c": first[7:9]}
+
+
+def recommend_from_saved_index(spark, tables, lists: dict[str, list[str]] | None = None, top_n: int = recommend.TOP_N,
+                               max_distance: float = recommend.MAX_DISTANCE):
+    """Save the similarity index, then answer lists of symbols from it and save the answers."""
+    out = output_dir(spark, "recommend_from_saved_index")
+    saved_index.save_index(_signatures(spark, tables), f"{out}/index")
+    lists = lists if lists is not None else most_held_lists(spark, tables, spark.read.parquet(f"{out}/index"))
+    saved_index.write_answers(saved_index.answer_lists(spark, f"{out}/index", lists, top_n, max_distance), f"{out}/answers")
+    return saved_index.read_answers(spark, f"{out}/answers")
+
+
 def portfolio_summary(spark, tables):
     h, sig = holdings(spark, tables), _signatures(spark, tables)
     resolved = recommend.resolved_holdings(h, sig)
@@ -343,6 +377,13 @@ def ticker_clusters(spark, tables):
     return read_clusters(spark, out)
 
 
+def label_new_series(spark, tables):
+    """Save the clusters' model, and label with it the series that were too short for the fit."""
+    out = f"{output_dir(spark, 'label_new_series')}/model"
+    cluster_model.fit_clusters(spark, _returns(spark, tables), out)
+    return cluster_model.label_series(spark, returns.log_returns(bars(spark, tables), min_days=1), out)
+
+
 def nearest_centroid(spark, tables):
     return clustering.nearest_centroid(_z(spark, tables)).select("ticker", "source", "cluster")
 
@@ -480,5 +521,7 @@ def stream_recommendations(spark, tables):
 
 
 def stream_bar_ingest(spark, tables):
-    d = _stream_dir(spark, "stream_bar_ingest", tables)
-    return stream_ingest(spark, _table(tables, "price_bars"), f"{d}/bars", f"{d}/_checkpoint")
+    """Bars of all price files; a call reads only files that landed since the last one."""
+    place = _table(tables, "price_bars")
+    d = f"{output_dir(spark, 'stream_bar_ingest')}/{short_name(place)}"
+    return stream_ingest(spark, place, f"{d}/bars", f"{d}/_checkpoint")

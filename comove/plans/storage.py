@@ -62,4 +62,9 @@ def version(spark: SparkSession, path: str) -> str:
     while files.hasNext():
         f = files.next()
         found.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
-    return hashlib.sha1(repr(sorted(found)).encode()).hexdigest()[:12]
+    return short_name(repr(sorted(found)))
+
+
+def short_name(text: str) -> str:
+    """Twelve letters and digits that stand for a path or another text."""
+    return hashlib.sha1(text.encode()).hexdigest()[:12]
