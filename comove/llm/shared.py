@@ -46,6 +46,8 @@ def parts(batch: pa.RecordBatch, texts: pa.Array, size: int = 1 << 20) -> Iterat
         end = max(at + 1, int(np.searchsorted(sizes, (sizes[at - 1] if at else 0) + size, "right")))
         yield batch.slice(at, end - at), texts.slice(at, end - at)
         at = end
+    # Workers live on for later tasks, so memory that is free goes back.
+    pa.default_memory_pool().release_unused()
 
 
 def columns(df: DataFrame, *without: str) -> list[Column]:

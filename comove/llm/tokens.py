@@ -83,6 +83,7 @@ class TextEncoder:
             end = max(at + 1, int(np.searchsorted(ends, before + BATCH_CHARS, "right")))
             yield from self._encode_batch(texts[at:end])
             at = end
+            pa.default_memory_pool().release_unused()
 
     def _encode_batch(self, texts: pa.Array) -> Iterator[np.ndarray]:
         spaced = pc.match_substring_regex(texts, _WHITE + " ").to_numpy(zero_copy_only=False)
