@@ -189,16 +189,56 @@ def _frequent_hashes(texts: DataFrame, frequent: list[BitFilter], least: int, n_
     return parts.mapInArrow(enough, "hash long")
 
 
-def _named(sequences: DataFrame, frequent: list[BitFilter]) -> DataFrame:
-    """``lang, phrase, size, n`` of the phrases that pass."""
+_PHRASE = ["hash", "lang", "phrase", "size"]
+_PHRASE_KINDS = pa.int64(), pa.string(), pa.string(), pa.int32(), pa.int64()
 
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for own in _texts(batches):
-            for size, (_, n, names) in zip(range(2, len(frequent) + 1), phrases_of(*own, frequent, True)):
-                yield pa.RecordBatch.from_arrays([pa.array([own[0]] * len(n), pa.string()), names.cast(pa.string()), pa.array(np.full(len(n), size, np.int32)),
-                                                  pa.array(n, pa.int64())], names=["lang", "phrase", "size", "n"])
 
-    return sequences.mapInArrow(rows, "lang string, phrase string, size int, n long")
+def _added(tables: list[pa.Table]) -> pa.Table:
+    """The distinct phrases of some tables, with the sums of their numbers."""
+    found = pa.concat_tables(tables).group_by(_PHRASE).aggregate([("n", "sum")])
+    return found.rename_columns([x.removesuffix("_sum") for x in found.column_names]).select([*_PHRASE, "n"])
+
+
+def _named(texts: DataFrame, frequent: list[BitFilter], least: int) -> DataFrame:
+    """``lang, phrase, size, f`` of all phrases that pass and occur at least so often, counted by their words."""
+    tasks = shuffle_partitions(texts.sparkSession)
+    bits = (4 * tasks).bit_length()
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.Table] = []
+
+        def dealt() -> pa.RecordBatch:
+            found = _added(held).sort_by("hash").combine_chunks()
+            part = found.column("hash").to_numpy().view(np.uint64) >> np.uint64(64 - bits)
+            # Signed order has two halves, each of which ascends.
+            starts = np.flatnonzero(np.diff(part.astype(np.int64), prepend=-1)).astype(np.int32)
+            ends = pa.array(np.append(starts, len(part)).astype(np.int32))
+            lists = [pa.ListArray.from_arrays(ends, pa.concat_arrays(c.chunks) if c.num_chunks else pa.array([], k)) for c, k in zip(found.columns, _PHRASE_KINDS, strict=True)]
+            return pa.RecordBatch.from_arrays([pa.array(part[starts].astype(np.int64)), *lists], names=["part", *_PHRASE, "n"])
+
+        for lang, spelled, ids in _texts(batches):
+            for size, (hashes, n, names) in zip(range(2, len(frequent) + 1), phrases_of(lang, spelled, ids, frequent, True)):
+                columns = hashes.view(np.int64), [lang] * len(n), names.cast(pa.string()), np.full(len(n), size), n
+                held.append(pa.table([pa.array(c, k) for c, k in zip(columns, _PHRASE_KINDS, strict=True)], names=[*_PHRASE, "n"]))
+            if sum(map(len, held)) > _COUNTS_HELD:
+                yield dealt()
+                held.clear()
+        if held:
+            yield dealt()
+
+    def enough(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.Table] = []
+        for batch in batches:
+            held.append(pa.table([batch.column(i).flatten() for i in range(1, 6)], names=[*_PHRASE, "n"]))
+            if sum(map(len, held)) > 2 * len(held[0]) + _COUNTS_HELD:
+                held = [_added(held)]
+        if held:
+            found = _added(held)
+            yield from found.filter(pc.greater_equal(found.column("n"), least)).select([*_PHRASE[1:], "n"]).rename_columns(["lang", "phrase", "size", "f"]).to_batches()
+
+    lists = "hash array<long>, lang array<string>, phrase array<string>, size array<int>, n array<long>"
+    parts = texts.mapInArrow(counted, f"part long, {lists}").repartition(tasks, "part")
+    return parts.mapInArrow(enough, "lang string, phrase string, size int, f long")
 
 
 def _word_filter(frequent: DataFrame) -> BitFilter:
@@ -229,7 +269,7 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST, longest: int = LONGEST
         if hashes.isEmpty():
             break
         filters.append(BitFilter(hashes))
-    longer = _named(texts, filters).groupBy("lang", "phrase", "size").agg(F.sum("n").alias("f")).where(F.col("f") >= least)
+    longer = _named(texts, filters, least)
     return found.withColumn("size", F.lit(1)).unionByName(stored(longer, "frequent-phrases")), n_words
 
 
