@@ -308,7 +308,10 @@ def keep_one(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     gone = stored(gone.where("not all").select(F.col("doc_id").alias("gone"), F.col("text_key").alias("key"), "once"), "near-copies")
     rows = docs.select(F.struct(*columns(docs)).alias("row"), F.col("doc_id").cast("long").alias("own"), _text_key().alias("own_key"))
     same = F.col("own").eqNullSafe(F.col("gone")) & (F.col("own_key") == F.col("key"))
-    others = rows.join(gone, same, "left_anti").select("row")
+    # Only documents that the filter can't clear have to meet the list, so most texts are never shuffled.
+    unclear = BitFilter(gone.select(F.xxhash64("gone", "key"))).may_have(F.xxhash64("own", "own_key"))
+    clear, rows = rows.where(~unclear), rows.where(unclear)
+    others = clear.select("row").unionAll(rows.join(gone, same, "left_anti").select("row"))
     repeated = gone.where("once")
     if repeated.isEmpty():
         return others.select("row.*")

@@ -11,6 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 #: ASCII white space; everything else belongs to a word.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -104,3 +105,12 @@ class BitFilter:
         """Whether each signed 64-bit hash may be one of the filter's."""
         at = hashes.astype(np.int64) % self.BITS
         return (self._mask.value[at // 32] >> (at % 32).astype(np.uint32) & 1).astype(bool)
+
+    def may_have(self, hashes: Column) -> Column:
+        """``passes`` as a column; only the hashes go to Python."""
+
+        @F.arrow_udf(BooleanType())
+        def passed(own: pa.Array) -> pa.Array:
+            return pa.array(self.passes(own.to_numpy()))
+
+        return passed(hashes)
