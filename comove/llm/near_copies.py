@@ -27,7 +27,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from comove.llm.shared import BitFilter, columns, parts, shuffle_partitions, stored
+from comove.llm.shared import BitFilter, columns, parts, release_memory, shuffle_partitions, stored
 from comove.llm.words import scatter
 
 #: With so many values, about one pair in ten million that is just alike enough is missed.
@@ -235,6 +235,8 @@ def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[int],
                         else own.values.to_numpy().view(np.uint64))
     if len(nodes) > 1:
         yield last[0], nodes, sets
+    del nodes, sets
+    release_memory()
 
 
 def components(links: DataFrame) -> DataFrame:

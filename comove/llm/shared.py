@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -47,8 +48,15 @@ def parts(batch: pa.RecordBatch, texts: pa.Array, size: int = 1 << 20) -> Iterat
         end = max(at + 1, int(np.searchsorted(sizes, (sizes[at - 1] if at else 0) + size, "right")))
         yield batch.slice(at, end - at), texts.slice(at, end - at)
         at = end
-    # Workers live on for later tasks, so memory that is free goes back.
+    release_memory()
+
+
+def release_memory() -> None:
+    """Give memory that is free back to the system, since Python workers live on for later tasks."""
     pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only glibc has it
+    if trim:
+        trim(0)
 
 
 def columns(df: DataFrame, *without: str) -> list[Column]:

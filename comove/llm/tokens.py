@@ -17,6 +17,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from comove.llm.shared import release_memory
+
 #: Code points handled at once, which bounds a task's memory; one longer text is handled alone.
 BATCH_CHARS = 12_000_000
 #: Ids put in place at once.
@@ -83,7 +85,7 @@ class TextEncoder:
             end = max(at + 1, int(np.searchsorted(ends, before + BATCH_CHARS, "right")))
             yield from self._encode_batch(texts[at:end])
             at = end
-            pa.default_memory_pool().release_unused()
+            release_memory()
 
     def _encode_batch(self, texts: pa.Array) -> Iterator[np.ndarray]:
         spaced = pc.match_substring_regex(texts, _WHITE + " ").to_numpy(zero_copy_only=False)
