@@ -481,10 +481,14 @@ def stream_monthly_stats(spark, tables):
     return _feed_store(spark, tables, "stream_monthly_stats").current_monthly()
 
 
-def _index_from_monthly(monthly: DataFrame) -> DataFrame:
+def _z_from_monthly(monthly: DataFrame) -> DataFrame:
     months = features.collect_axis(monthly)
     vectors = features.feature_vectors(monthly, months)
-    z = features.fit_scaler(vectors).transform(vectors)
+    return features.fit_scaler(vectors).transform(vectors)
+
+
+def _index_from_monthly(monthly: DataFrame) -> DataFrame:
+    z = _z_from_monthly(monthly)
     return similarity.minhash_signatures(similarity.binary_features(z))
 
 
@@ -512,6 +516,19 @@ def recommendation_changes(spark, tables):
     return recommend.recommendation_changes(recommend_portfolios(spark, tables), after)
 
 
+def refresh_clusters(spark, tables):
+    """Clusters fitted anew after the bar feed, under the labels that their series had before it."""
+    out = output_dir(spark, "refresh_clusters")
+    previous = durable(ticker_labels(spark, tables))
+    write_clusters(previous, f"{out}/ticker_clusters")
+    monthly = _feed_store(spark, tables, "refresh_clusters").current_monthly()
+    scores, groups = clustering.kmeans_sweep(_z_from_monthly(monthly).select("ticker", "source", "z"))
+    scores.write.mode("overwrite").parquet(f"{out}/silhouettes")
+    labelled = durable(clustering.carry_labels(previous, durable(groups)))
+    write_clusters(labelled, f"{out}/ticker_clusters")
+    return labelled
+
+
 def stream_recommendations(spark, tables):
     """Recommendations kept current while holdings rows stream in."""
     sig = durable(_signatures(spark, tables))

@@ -11,6 +11,7 @@ summaries travel to the tasks, never pairs of points.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.functions import array_to_vector
@@ -138,6 +139,66 @@ def kmeans_sweep(z: DataFrame, ks=SWEEP_KS, seed: int = SEED, max_iter: int = MA
     return scores, labels
 
 
+def best_matching(shared: np.ndarray) -> list[int]:
+    """For each row the column it is matched with, so that the matched cells' sum is the largest possible.
+
+    There are at least as many columns as rows. Rows come in one by one; each
+    takes the column at the end of the most rewarding chain of moves, in which
+    rows matched earlier may move on to other columns.
+    """
+    owner = np.full(shared.shape[1], -1)
+    for row in range(len(shared)):
+        gain, came_from = shared[row].astype(np.int64), np.full(len(owner), -1)
+        changed = True
+        while changed:
+            changed = False
+            for column in np.flatnonzero(owner >= 0):
+                moved = gain[column] + shared[owner[column]] - shared[owner[column], column]
+                better = moved > gain
+                if better.any():
+                    gain, changed = np.where(better, moved, gain), True
+                    came_from[better] = column
+        free = np.flatnonzero(owner < 0)
+        at = free[np.argmax(gain[free])]
+        while came_from[at] >= 0:
+            owner[at], at = owner[came_from[at]], came_from[at]
+        owner[at] = row
+    places = {int(row): column for column, row in enumerate(owner) if row >= 0}
+    return [places[row] for row in range(len(shared))]
+
+
+def carry_labels(previous: DataFrame, groups: DataFrame) -> DataFrame:
+    """``ticker, source, previous_cluster, cluster``: new groups under the labels that most of their series had.
+
+    Both tables have ``ticker, source, cluster``. A group takes over at most one
+    earlier label, which one of its series had, and no two groups the same; as
+    many series as possible keep theirs. Other groups are numbered on from the
+    highest earlier label, in the order of their own. Series that are new have
+    no previous cluster. Only the counts of series for each two clusters reach
+    the driver.
+    """
+    both = groups.select(*SERIES, F.col("cluster").alias("group")).join(
+        previous.select(*SERIES, F.col("cluster").alias("previous_cluster")), SERIES, "left")
+    counts = both.groupBy("group", "previous_cluster").count().collect()
+    highest = previous.agg(F.max("cluster")).first()[0]
+    new = sorted({r.group for r in counts})
+    old = sorted({r.previous_cluster for r in counts} - {None})
+    # A column of zeros for each group lets it go without an earlier label.
+    shared = np.zeros((len(new), len(old) + len(new)), np.int64)
+    for r in counts:
+        if r.previous_cluster is not None:
+            shared[new.index(r.group), old.index(r.previous_cluster)] = r["count"]
+    labels, fresh = [], -1 if highest is None else highest
+    for i, column in enumerate(best_matching(shared)):
+        if shared[i, column]:
+            labels.append((new[i], old[column]))
+        else:
+            fresh += 1
+            labels.append((new[i], fresh))
+    table = groups.sparkSession.createDataFrame(labels, "group int, cluster int")
+    return both.join(F.broadcast(table), "group").select(*SERIES, "previous_cluster", "cluster")
+
+
 def cluster_profiles(monthly: DataFrame, clusters: DataFrame) -> DataFrame:
     """What each behaviour cluster does month by month.
 

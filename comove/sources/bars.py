@@ -97,6 +97,34 @@ def read_bar_files(spark: SparkSession, root: str, folders=("stocks", "etfs")) -
     return with_series_keys(out).select(*BAR_COLUMNS)
 
 
+#: Java reads a number that ends in one of these letters, but it is none in a price file.
+_NUMBER_WITH_SUFFIX = r"[0-9.][dDfF](,|$)"
+
+
+def read_price_lines(spark: SparkSession, root: str, folders=("stocks", "etfs")) -> DataFrame:
+    """Every line of the price files below ``root``: ``file_path, line, malformed`` and the bar's columns.
+
+    A line is malformed unless it has seven fields, of which the first is a
+    date (``yyyy-MM-dd``) and the others are numbers, NaN or empty. A malformed
+    line's bar is null throughout. Each file's header and blank lines are left out.
+    ``file_path`` is the folder and name of the file.
+    """
+    # A separator that no text holds keeps each line whole, while Spark still skips every file's header.
+    whole = {"header": True, "sep": "\x01", "quote": "", "escape": ""}
+    paths = [f"{root.rstrip('/')}/{folder}/*.csv" for folder in folders]
+    lines = spark.read.schema("line string").options(**whole).csv(paths)
+    uri = decoded_file_uri(F.col("_metadata.file_path"))
+    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in CSV_SCHEMA.fields), "unread string"])
+    options = {"columnNameOfCorruptRecord": "unread", "dateFormat": "yyyy-MM-dd"}
+    parsed = lines.select(
+        F.regexp_extract(uri, r"([^/]+/[^/]*)$", 1).alias("file_path"), "line",
+        F.from_csv("line", schema, options).alias("bar"))
+    bad = F.col("bar.unread").isNotNull() | F.col("bar.Date").isNull() | F.col("line").rlike(_NUMBER_WITH_SUFFIX)
+    found = parsed.withColumn("malformed", bad)
+    return found.select("file_path", "line", "malformed", *(
+        F.when(~F.col("malformed"), F.col("bar")[header]).alias(c) for header, c in CSV_TO_BAR.items()))
+
+
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
     """Read the bar feed (bar rows plus ``received_at``) with its keys."""
     raw = spark.read.schema(FEED_SCHEMA).parquet(path)
