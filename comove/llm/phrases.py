@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from comove.llm import words
-from comove.llm.shared import BitFilter, parts, shuffle_partitions, stored
+from comove.llm.shared import BitFilter, parts, release_memory, shuffle_partitions, stored
 
 LONGEST, LEAST, TOP_N = 5, 100, 2000
 _MARKS = b".,;:!?\n\v\f\r"
@@ -134,6 +134,7 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Array, n
     for batch in batches:
         for lang, spelled, ids in zip(*(batch.column(i) for i in range(3)), strict=True):
             yield lang.as_py(), spelled.values.cast(pa.large_string()), np.frombuffer(ids.as_py(), np.int32)
+            release_memory()
 
 
 def summed(hashes: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -182,8 +183,12 @@ def _frequent_hashes(texts: DataFrame, frequent: list[BitFilter], least: int, n_
                 waiting.append((np.frombuffer(hashes.as_py(), np.uint64), np.frombuffer(n.as_py(), np.int64)))
                 if sum(len(x[0]) for x in waiting) > _COUNTS_HELD:
                     held, waiting = summed(*map(np.concatenate, zip(held, *waiting, strict=True))), []
+                    release_memory()
         hashes, n = summed(*map(np.concatenate, zip(held, *waiting, strict=True)))
-        yield pa.RecordBatch.from_arrays([pa.array(hashes[n >= least].view(np.int64))], names=["hash"])
+        found = hashes[n >= least].view(np.int64)
+        del held, waiting, hashes, n
+        release_memory()
+        yield pa.RecordBatch.from_arrays([pa.array(found)], names=["hash"])
 
     parts = texts.mapInArrow(counted, "part long, hashes binary, counts binary").repartition(tasks, "part")
     return parts.mapInArrow(enough, "hash long")
@@ -232,6 +237,7 @@ def _named(texts: DataFrame, frequent: list[BitFilter], least: int) -> DataFrame
             held.append(pa.table([batch.column(i).flatten() for i in range(1, 6)], names=[*_PHRASE, "n"]))
             if sum(map(len, held)) > 2 * len(held[0]) + _COUNTS_HELD:
                 held = [_added(held)]
+                release_memory()
         if held:
             found = _added(held)
             yield from found.filter(pc.greater_equal(found.column("n"), least)).select([*_PHRASE[1:], "n"]).rename_columns(["lang", "phrase", "size", "f"]).to_batches()
