@@ -134,7 +134,7 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Array, n
     for batch in batches:
         for lang, spelled, ids in zip(*(batch.column(i) for i in range(3)), strict=True):
             yield lang.as_py(), spelled.values.cast(pa.large_string()), np.frombuffer(ids.as_py(), np.int32)
-            release_memory()
+        release_memory()
 
 
 def summed(hashes: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
