@@ -30,8 +30,8 @@ LONGEST, LEAST, TOP_N = 5, 100, 2000
 _MARKS = b".,;:!?\n\v\f\r"
 _IN_WORDS, _BREAKS = words.word_bytes(b" \t" + _MARKS), ~words.word_bytes(_MARKS)
 #: Words along a tile's side, and the pairs that make a tile dense.
-_TILE, _DENSE = 1024, 1 << 16
-_TEXT_BYTES = 2 << 20
+_TILE, _DENSE = 512, 1 << 14
+_TEXT_BYTES = 1 << 20
 #: Counts that a task adds up at once, and the most that it gets of each length of phrase.
 _COUNTS_HELD, _COUNTS_PER_TASK = 1 << 20, 1 << 22
 
