@@ -62,6 +62,25 @@ def test_clusters_and_recommendations_csv(spark, scratch_dir):
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, recs.collect()))
 
 
+def test_each_portfolio_folder_has_just_its_file(spark, scratch_dir, monkeypatch):
+    columns = "portfolio_id long, rank int, etf_ticker string, avg_distance double, n_matched long"
+    rows = [(7, 2, 'E,"1"', 0.0001, 2), (7, 1, "E3", 1 / 3, 1), (None, 1, "E4", 0.5, 3)]
+    own, other = os.path.join(scratch_dir, "own"), os.path.join(scratch_dir, "other")
+    for more in ([(9, 1, "E3", 0.5, 1)], []):  # the second run replaces the first
+        sinks.write_recommendations(spark.createDataFrame(rows + more, columns), own)
+    names = sorted(n for n in os.listdir(own) if n.startswith("portfolio_id="))
+    assert names == ["portfolio_id=7", "portfolio_id=__HIVE_DEFAULT_PARTITION__"]
+    assert [len(os.listdir(os.path.join(own, n))) for n in names] == [1, 1]
+    assert os.path.exists(os.path.join(own, "_SUCCESS"))
+    with open(os.path.join(own, names[0], *os.listdir(os.path.join(own, names[0])))) as f:
+        assert f.readline() == "rank,etf_ticker,avg_distance,n_matched\n"
+    # Storage that only Spark reaches gets the same rows from Spark's own writer.
+    monkeypatch.setattr(sinks, "mounted_folder", lambda *_: None)
+    sinks.write_recommendations(spark.createDataFrame(rows, columns), other)
+    for path in (own, other):
+        assert sorted(map(tuple, sinks.read_recommendations(spark, path).collect()), key=repr) == sorted(rows, key=repr)
+
+
 def test_feed_reports_and_batch_merge(spark):
     d = data_dir("sf0.01")
     f = read_feed(spark, f"{d}/bar_feed.parquet")
