@@ -146,6 +146,25 @@ def summed(hashes: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return hashes[starts], np.add.reduceat(n[order], starts) if len(starts) else n[:0]
 
 
+def packed(hashes: np.ndarray, n: np.ndarray, bits: int, least: int) -> Iterator[tuple[int, bytes, bytes]]:
+    """Ascending hashes and their numbers by ranges: the first ``bits`` bits, which a range shares, the last 32 of each, and the numbers.
+
+    Hashes that agree in all of these bits count as one. So more can seem to be
+    frequent, but never fewer. Nor do numbers above ``least`` make a difference.
+    """
+    part = hashes >> np.uint64(64 - bits)
+    starts = np.flatnonzero(np.diff(part, prepend=part[:1] + np.uint64(1)))
+    n = np.minimum(n, least).astype(np.min_scalar_type(least))
+    for i, j in zip(starts, [*starts[1:], len(part)]):
+        yield int(part[i]), hashes[i:j].astype(np.uint32).tobytes(), n[i:j].tobytes()
+
+
+def unpacked(part: int, hashes: bytes, n: bytes, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """A range of :func:`packed`: numbers that have the last 32 bits of the hashes, which is all that a filter looks at."""
+    own = np.frombuffer(hashes, np.uint32).astype(np.uint64) + (np.uint64(part) << np.uint64(32))
+    return own, np.frombuffer(n, np.min_scalar_type(least)).astype(np.int64)
+
+
 def _frequent_hashes(texts: DataFrame, frequent: list[BitFilter], least: int, n_words: int) -> DataFrame:
     """``hash`` of all phrases with one word more than ``frequent`` has filters that occur at least so often.
 
@@ -160,9 +179,7 @@ def _frequent_hashes(texts: DataFrame, frequent: list[BitFilter], least: int, n_
 
         def dealt() -> pa.RecordBatch:
             hashes, n = summed(*map(np.concatenate, zip(*held, strict=True)))
-            part = hashes >> np.uint64(64 - bits)
-            starts = np.flatnonzero(np.diff(part, prepend=part[:1] + np.uint64(1)))
-            rows = [(int(part[i]), hashes[i:j].tobytes(), n[i:j].tobytes()) for i, j in zip(starts, [*starts[1:], len(part)])]
+            rows = list(packed(hashes, n, bits, least))
             columns = zip(*rows, strict=True) if rows else [[]] * 3
             return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, (pa.int64(), pa.binary(), pa.binary()), strict=True)],
                                               names=["part", "hashes", "counts"])
@@ -179,8 +196,8 @@ def _frequent_hashes(texts: DataFrame, frequent: list[BitFilter], least: int, n_
     def enough(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, waiting = (np.zeros(0, np.uint64), np.zeros(0, np.int64)), []
         for batch in batches:
-            for hashes, n in zip(batch.column(1), batch.column(2), strict=True):
-                waiting.append((np.frombuffer(hashes.as_py(), np.uint64), np.frombuffer(n.as_py(), np.int64)))
+            for row in zip(*(batch.column(i) for i in range(3)), strict=True):
+                waiting.append(unpacked(*(x.as_py() for x in row), least))
                 if sum(len(x[0]) for x in waiting) > _COUNTS_HELD:
                     held, waiting = summed(*map(np.concatenate, zip(held, *waiting, strict=True))), []
                     release_memory()

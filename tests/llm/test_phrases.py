@@ -74,3 +74,13 @@ def test_pairs_of_dense_and_sparse_tiles():
 def test_no_documents(spark, no_docs, odd_docs):
     assert phrases.collocations(no_docs).count() == 0
     assert phrases.collocations(odd_docs).count() > 0
+
+
+def test_counts_of_hashes_are_dealt_in_five_bytes_each():
+    hashes = np.sort(np.random.default_rng(1).integers(0, 2**64, 5_000, np.uint64))
+    n = np.arange(5_000) % 300 + 1
+    rows = list(phrases.packed(hashes, n, 6, 100))
+    assert len(rows) == 64 and sum(len(x) + len(y) for _, x, y in rows) == 5 * 5_000
+    own, counts = map(np.concatenate, zip(*(phrases.unpacked(*row, 100) for row in rows)))
+    assert (own % 2**32 == hashes % 2**32).all() and (own >> np.uint64(32) == hashes >> np.uint64(58)).all()
+    assert (counts == np.minimum(n, 100)).all()
