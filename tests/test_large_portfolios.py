@@ -3,6 +3,7 @@
 import re
 
 from comove.operators import recommend
+from comove.sources.sinks import deal_to_buckets, read_recommendation_buckets, write_recommendation_buckets
 from comove.streaming.feed import RecommendationStore
 
 HOLDINGS = "portfolio_id long, ticker string"
@@ -29,3 +30,14 @@ def test_streamed_recommendations_of_the_last_batch_are_read_as_they_are(spark,
     current = store.current()
     assert sorted(map(tuple, current.collect())) == sorted(map(tuple, want.collect()))
     assert "Join" not in current._jdf.queryExecution().optimizedPlan().children().apply(0).toString()
+
+
+def test_portfolios_dealt_to_buckets_are_ranked_and_saved_there(spark, scratch_dir):
+    held = spark.createDataFrame([(i, t) for i in range(300) for t in ("S", "E1")[:1 + i % 2]], HOLDINGS)
+    recs = recommend.recommend_portfolios(deal_to_buckets(held, 5), index(spark))
+    assert not shuffles(recs)[1:]
+    write_recommendation_buckets(recs, f"{scratch_dir}/recs", 5, dealt=True)
+    back = read_recommendation_buckets(spark, f"{scratch_dir}/recs")
+    want = recommend.recommend_portfolios(held, index(spark))
+    assert sorted(map(tuple, back.drop("bucket").collect())) == sorted(map(tuple, want.collect()))
+    assert len(back.inputFiles()) == 5
