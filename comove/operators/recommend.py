@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from comove.functions.columns import ETF
 from comove.operators.hashed_join import hashed_pairs
-from comove.operators.scoring import etf_lists
+from comove.operators.scoring import etf_lists, symbol_lists
 from comove.operators.sizing import BROADCAST_BYTES, bounded_broadcast, fits_broadcast
 from comove.operators.similarity import _SIG_SQL, MAX_DISTANCE, _packed
 from comove.plans.storage import durable
@@ -32,12 +32,8 @@ FAN_OUT_SALTS = 16
 
 
 def portfolio_symbols(holdings: DataFrame) -> DataFrame:
-    """Distinct ``(portfolio_id, symbol)``: upper-cased non-null tickers."""
-    return (
-        holdings.where(F.col("ticker").isNotNull())
-        .select("portfolio_id", F.upper("ticker").alias("symbol"))
-        .distinct()
-    )
+    """Distinct ``(portfolio_id, symbol)``: upper-cased non-null tickers, those of a portfolio in one task."""
+    return symbol_lists(holdings).select("portfolio_id", F.explode("symbols").alias("symbol"))
 
 
 def resolved_holdings(holdings: DataFrame, index: DataFrame) -> DataFrame:
@@ -186,23 +182,22 @@ def portfolio_summary(portfolios: DataFrame, holdings: DataFrame, resolved: Data
                       recommendations: DataFrame) -> DataFrame:
     """Per portfolio: holdings rows, distinct symbols, resolved series, ETFs recommended.
 
-    The three inputs are tagged and unioned into one aggregate by portfolio,
-    then joined once to the portfolios.
+    Each input is counted by portfolio first, so only one row for each portfolio
+    goes into the sum of the three and the join to the portfolios.
     """
-    h = holdings.select("portfolio_id", F.lit(0).alias("kind"),
-                        F.upper("ticker").alias("symbol"))
-    r = resolved.select("portfolio_id", F.lit(1).alias("kind"), F.lit(None).cast("string").alias("symbol"))
-    c = recommendations.select("portfolio_id", F.lit(2).alias("kind"), F.lit(None).cast("string").alias("symbol"))
-    counts = h.unionByName(r).unionByName(c).groupBy("portfolio_id").agg(
-        F.count_if(F.col("kind") == 0).alias("n_rows"),
-        F.count_distinct(F.when(F.col("kind") == 0, F.col("symbol"))).alias("n_symbols"),
-        F.count_if(F.col("kind") == 1).alias("n_resolved"),
-        F.count_if(F.col("kind") == 2).alias("n_recommended"),
-    )
+    names = ["n_rows", "n_symbols", "n_resolved", "n_recommended"]
+
+    def counted(rows: DataFrame, **counts) -> DataFrame:
+        found = rows.groupBy("portfolio_id").agg(*[c.alias(name) for name, c in counts.items()])
+        return found.select("portfolio_id", *[F.col(c) if c in counts else F.lit(0).alias(c) for c in names])
+
+    h = counted(holdings, n_rows=F.count("*"), n_symbols=F.size(F.collect_set(F.upper("ticker"))))
+    r, c = counted(resolved, n_resolved=F.count("*")), counted(recommendations, n_recommended=F.count("*"))
+    counts = h.unionByName(r).unionByName(c).groupBy("portfolio_id").agg(*[F.sum(n).alias(n) for n in names])
     out = portfolios.select("portfolio_id", "label").join(counts, "portfolio_id", "left")
     return out.select(
         "portfolio_id", "label",
-        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ["n_rows", "n_symbols", "n_resolved", "n_recommended"]],
+        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in names],
     )
 
 

@@ -41,3 +41,12 @@ def test_portfolios_dealt_to_buckets_are_ranked_and_saved_there(spark, scratch_d
     want = recommend.recommend_portfolios(held, index(spark))
     assert sorted(map(tuple, back.drop("bucket").collect())) == sorted(map(tuple, want.collect()))
     assert len(back.inputFiles()) == 5
+
+
+def test_summary_shuffles_by_portfolio_only(spark):
+    held = spark.createDataFrame([(1, "s"), (1, "S"), (1, None), (1, "?"), (2, "E1"), (9, "S")], HOLDINGS)
+    portfolios = spark.createDataFrame([(1, "a"), (2, None), (3, "c")], "portfolio_id long, label string")
+    resolved = recommend.resolved_holdings(held, index(spark))
+    summary = recommend.portfolio_summary(portfolios, held, resolved, recommend.recommend_portfolios(held, index(spark)))
+    assert set(shuffles(summary)) == {"portfolio_id"}
+    assert sorted(map(tuple, summary.collect())) == [(1, "a", 4, 2, 1, 3), (2, None, 1, 1, 1, 2), (3, "c", 0, 0, 0, 0)]
