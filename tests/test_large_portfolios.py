@@ -1,8 +1,12 @@
 """Steps over all portfolios keep what they write and shuffle small, with the same rows."""
 
+import os
 import re
 
+from pyspark.sql import functions as F
+
 from comove.operators import recommend
+from comove.plans.storage import durable, durable_table
 from comove.sources.sinks import deal_to_buckets, read_recommendation_buckets, write_recommendation_buckets
 from comove.streaming.feed import RecommendationStore
 
@@ -50,3 +54,20 @@ def test_summary_shuffles_by_portfolio_only(spark):
     summary = recommend.portfolio_summary(portfolios, held, resolved, recommend.recommend_portfolios(held, index(spark)))
     assert set(shuffles(summary)) == {"portfolio_id"}
     assert sorted(map(tuple, summary.collect())) == [(1, "a", 4, 2, 1, 3), (2, None, 1, 1, 1, 2), (3, "c", 0, 0, 0, 0)]
+
+
+def test_durable_tables_are_small_and_keep_their_rows(spark):
+    def folder_size(spark):
+        root = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+        return sum(os.path.getsize(os.path.join(at, f)) for at, _, files in os.walk(root) for f in files)
+
+    row = F.col("id")
+    rows = spark.range(200_000).select((row * 7919 % 20_011).alias("hash"), "id").select(
+        F.floor(row / 10).alias("portfolio_id"), (row % 10).cast("int").alias("rank"),
+        F.concat(F.lit("E"), F.col("hash") % 500).alias("etf_ticker"), (F.col("hash") % 5_000 / 10_000).alias("avg_distance"))
+    start = folder_size(spark)
+    durable(rows)
+    between = folder_size(spark)
+    kept = durable_table(rows)
+    assert folder_size(spark) - between < (between - start) / 3
+    assert kept.schema == rows.schema and kept.exceptAll(rows).count() == 0 and kept.count() == 200_000
