@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 
 from comove.operators import recommend
 from comove.plans.storage import durable, durable_table
-from comove.sources.sinks import deal_to_buckets, read_recommendation_buckets, write_recommendation_buckets
+from comove.sources.sinks import (
+    RECOMMENDATIONS_SCHEMA,
+    deal_to_buckets,
+    read_recommendation_buckets,
+    read_recommendations,
+    write_recommendation_buckets,
+    write_recommendations,
+)
 from comove.streaming.feed import RecommendationStore
 
 HOLDINGS = "portfolio_id long, ticker string"
@@ -71,3 +78,15 @@ def test_durable_tables_are_small_and_keep_their_rows(spark):
     kept = durable_table(rows)
     assert folder_size(spark) - between < (between - start) / 3
     assert kept.schema == rows.schema and kept.exceptAll(rows).count() == 0 and kept.count() == 200_000
+
+
+def test_portfolio_folders_are_read_by_tasks(spark, scratch_dir):
+    rows = [(i or None, r, t, r / 7, r) for i in range(400) for r, t in ((1, "E1"), (2, 'a,"b"'), (3, "x\u2028y"))]
+    recs = spark.createDataFrame(rows, "portfolio_id long, rank int, etf_ticker string, avg_distance double, n_matched long")
+    write_recommendations(recs, f"{scratch_dir}/recs")
+    back = read_recommendations(spark, f"{scratch_dir}/recs")
+    usual = spark.read.schema(RECOMMENDATIONS_SCHEMA).option("header", True).csv(f"{scratch_dir}/recs").select(*back.columns)
+    assert back.dtypes == usual.dtypes == recs.dtypes
+    assert sorted(map(repr, back.collect())) == sorted(map(repr, usual.collect())) == sorted(map(repr, recs.collect()))
+    # No list of files is made before tasks run.
+    assert not back.inputFiles()
